@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The accepted layouts: d-M-yyyy, d/M/yyyy or yyyy-MM-dd, alone or followed by
@@ -13,28 +13,51 @@ _DAY_FIRST_LAYOUT = r"^(?:\d{1,2}-\d{1,2}-\d{4}|\d{1,2}/\d{1,2}/\d{4}|\d{4}-\d{2
 REPORT_DATE_FORMAT = "dd-MMM-yyyy"
 
 
-def parse_day_first(c: Column) -> Column:
-    """Parse a day-first time text into TIMESTAMP_NTZ, null when it cannot be read.
+def time_parts(c: Column) -> Column:
+    """The numbers of a time text that fits an accepted layout, else null.
 
-    Each value is checked against the accepted layouts on its own, so formats may
-    mix within a column. A missing time means midnight, and an impossible date
-    such as 31-02-2025 gives null. One regex test plus one split per value keeps
-    the work small and inside whole-stage code generation.
+    Separators are mapped to one character so that the split takes Java's
+    single-character fast path instead of a regular expression.
     """
-    parts = F.split(c, r"[-/ :]")
-    first = F.element_at(parts, 1)
-    year_first = F.length(first) == 4
+    return F.when(c.rlike(_DAY_FIRST_LAYOUT), F.split(F.translate(c, "/ :", "---"), "-"))
+
+
+def timestamp_from_parts(parts: Column) -> Column:
+    """TIMESTAMP_NTZ from :func:`time_parts`; an impossible date such as 31-02-2025 gives null."""
 
     def part(i: int) -> Column:
-        return F.element_at(parts, i).cast("int")
+        return F.element_at(parts, i).try_cast("int")
 
     def part_or_zero(i: int) -> Column:
-        return F.when(F.size(parts) >= i, F.element_at(parts, i).cast("int")).otherwise(F.lit(0))
+        return F.coalesce(F.try_element_at(parts, F.lit(i)).try_cast("int"), F.lit(0))
 
+    year_first = F.length(F.element_at(parts, 1)) == 4
     year = F.when(year_first, part(1)).otherwise(part(3))
     day = F.when(year_first, part(3)).otherwise(part(1))
-    ts = F.try_make_timestamp_ntz(year, part(2), day, part_or_zero(4), part_or_zero(5), part_or_zero(6))
-    return F.when(c.rlike(_DAY_FIRST_LAYOUT), ts)
+    return F.try_make_timestamp_ntz(year, part(2), day, part_or_zero(4), part_or_zero(5), part_or_zero(6))
+
+
+def parse_day_first(c: Column) -> Column:
+    """Parse a day-first time text into TIMESTAMP_NTZ, null when it cannot be read.
+
+    Each value is checked against the accepted layouts on its own, so formats
+    may mix within a column; a missing time means midnight. This single-column
+    form suits a few distinct texts; :func:`with_parsed_times` is the fast form
+    for whole tables.
+    """
+    return timestamp_from_parts(time_parts(c))
+
+
+def with_parsed_times(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add one parsed timestamp per ``{output: text column}``, as :func:`parse_day_first`.
+
+    The numbers of each text are split out in one projection and combined in
+    the next, so each text is matched and split once per row.
+    """
+    helpers = {f"_parts_{out}": time_parts(F.col(src)) for out, src in columns.items()}
+    parsed = df.withColumns(helpers)
+    parsed = parsed.withColumns({out: timestamp_from_parts(F.col(f"_parts_{out}")) for out in columns})
+    return parsed.drop(*helpers)
 
 
 def format_report_date(c: Column) -> Column:

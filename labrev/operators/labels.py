@@ -6,18 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labrev.config import BUSINESS_LABELS
-from labrev.functions.dates import parse_day_first
+from labrev.functions.dates import with_parsed_times
 from labrev.functions.text import clean_label, strip_whitespace, title_case
 
 
 def parse_order_dates(df: DataFrame) -> DataFrame:
     """Add order_ts, accession_ts and collection_ts, each null when its text is unreadable."""
-    return df.withColumns(
+    return with_parsed_times(
+        df,
         {
-            "order_ts": parse_day_first(F.col("order_created_date")),
-            "accession_ts": parse_day_first(F.col("accession_timestamp")),
-            "collection_ts": parse_day_first(F.col("collection_timestamp")),
-        }
+            "order_ts": "order_created_date",
+            "accession_ts": "accession_timestamp",
+            "collection_ts": "collection_timestamp",
+        },
     )
 
 

@@ -7,6 +7,8 @@ by it. No loop over months or territories runs on the driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,11 @@ def _keyed_summary(accessioned: DataFrame, ordered: DataFrame, cancelled_patient
 
 
 def monthly_adjusted_revenue(
-    enriched: DataFrame, cancelled_patients: DataFrame, cutoff_day: int = 9, as_of_day: int = 15
+    enriched: DataFrame,
+    cancelled_patients: DataFrame,
+    cutoff_day: int = 9,
+    as_of_day: int = 15,
+    stage: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The adjusted revenue summary of every month in the data, each with its own cutoff.
 
@@ -31,7 +37,8 @@ def monthly_adjusted_revenue(
     ``as_of_day`` of M. A month's cohorts only hold lines ordered inside M up to
     its cutoff, so each cleaned line belongs to at most one month: tagging lines
     with their month and de-duplicating once gives every month's cleaned cohort
-    rows together. Months without cohort rows give zero totals.
+    rows together. Months without cohort rows give zero totals. ``stage``, when
+    given, materialises those rows once before the audits branch from them.
     """
     if not 1 <= cutoff_day <= 28 or not 2 <= as_of_day <= 28:
         raise ValueError("cutoff_day must be 1..28 and as_of_day 2..28 so that every month has them")
@@ -47,6 +54,8 @@ def monthly_adjusted_revenue(
         .withColumn("report_month", F.trunc(ts, "month"))
         .distinct()
     )
+    if stage is not None:
+        in_scope = stage(in_scope)
     status = F.col("status_clean")
     accessioned = in_scope.where(status == STATUS_ACCESSIONED)
     ordered = in_scope.where(status.isin(*STATUS_ORDERED) & (ts <= yesterday_end))

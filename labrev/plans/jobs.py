@@ -24,6 +24,7 @@ from labrev.operators.territory import fill_sources as _fill_sources
 from labrev.operators.territory import physician_territory_map as _physician_territory_map
 from labrev.plans.pipeline import Audit, audit, enriched_orders as _enriched_orders
 from labrev.sources.dump import ingest_order_dump as _ingest_order_dump
+from labrev.session import stage_table
 from labrev.sources.tables import ReportInputs
 
 DEFAULT_PERIOD = ReportPeriod()
@@ -33,8 +34,9 @@ def _inputs(spark: SparkSession, data_dir: str) -> ReportInputs:
     return ReportInputs.from_dir(spark, data_dir)
 
 
-def _audit(spark: SparkSession, data_dir: str, period: ReportPeriod) -> Audit:
-    return audit(_inputs(spark, data_dir), period)
+def _audit(spark: SparkSession, data_dir: str, period: ReportPeriod, staged: bool = False) -> Audit:
+    """The report's audit; ``staged`` for jobs that branch into several audits."""
+    return audit(_inputs(spark, data_dir), period, staged)
 
 
 # Ingest, classification and territory ---------------------------------------------------
@@ -125,21 +127,21 @@ def orders_previous_months(spark: SparkSession, data_dir: str, period: ReportPer
 # Patient audits -------------------------------------------------------------------------
 
 def common_patients(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
-    return _audit(spark, data_dir, period).common_patients
+    return _audit(spark, data_dir, period, staged=True).common_patients
 
 
 def matched_patient_lines(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
-    return _audit(spark, data_dir, period).matched
+    return _audit(spark, data_dir, period, staged=True).matched
 
 
 def duplicate_patients_ordered(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
-    return _audit(spark, data_dir, period).duplicates_ordered
+    return _audit(spark, data_dir, period, staged=True).duplicates_ordered
 
 
 def duplicate_patients_accessioned(
     spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD
 ) -> DataFrame:
-    return _audit(spark, data_dir, period).duplicates_accessioned
+    return _audit(spark, data_dir, period, staged=True).duplicates_accessioned
 
 
 def cancelled_in_ordered(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
@@ -151,43 +153,43 @@ def repeat_patients(spark: SparkSession, data_dir: str, period: ReportPeriod = D
 
 
 def repeat_in_accessioned(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
-    return _audit(spark, data_dir, period).repeat_accessioned
+    return _audit(spark, data_dir, period, staged=True).repeat_accessioned
 
 
 def repeat_in_ordered(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
-    return _audit(spark, data_dir, period).repeat_ordered
+    return _audit(spark, data_dir, period, staged=True).repeat_ordered
 
 
 def returning_patient_audit(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """The three returning-patient lists as (audit_check, patient_name, amount)."""
-    lists = _audit(spark, data_dir, period).returning_lists()
+    lists = _audit(spark, data_dir, period, staged=True).returning_lists()
     return audits.audit_findings(lists).drop("test_ordered")
 
 
 def audit_findings(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """All seven audit lists as one (audit_check, patient_name, test_ordered, amount) table."""
-    return audits.audit_findings(_audit(spark, data_dir, period).findings_lists())
+    return audits.audit_findings(_audit(spark, data_dir, period, staged=True).findings_lists())
 
 
 # Totals ---------------------------------------------------------------------------------
 
 def cohort_totals(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
-    a = _audit(spark, data_dir, period)
+    a = _audit(spark, data_dir, period, staged=True)
     return totals.cohort_totals(a.accessioned, a.ordered)
 
 
 def deduction_totals(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
-    a = _audit(spark, data_dir, period)
+    a = _audit(spark, data_dir, period, staged=True)
     return totals.deduction_totals(a.matched, a.cancelled, a.duplicates_ordered)
 
 
 def adjusted_revenue_summary(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Month-to-date revenue: both cohort totals, three deductions and the adjusted total."""
-    return _audit(spark, data_dir, period).summary
+    return _audit(spark, data_dir, period, staged=True).summary
 
 
 def summary_lines(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
-    return totals.summary_lines(_audit(spark, data_dir, period).summary)
+    return totals.summary_lines(_audit(spark, data_dir, period, staged=True).summary)
 
 
 # Report tables --------------------------------------------------------------------------
@@ -263,7 +265,7 @@ def fanout_revenue_impact(spark: SparkSession, data_dir: str, period: ReportPeri
 
 
 def cancelled_list_coverage(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
-    a = _audit(spark, data_dir, period)
+    a = _audit(spark, data_dir, period, staged=True)
     return diagnostics.cancelled_list_coverage(a.cancelled_patients, a.ordered, a.cancelled)
 
 
@@ -304,9 +306,15 @@ def approx_patients_by_territory(spark: SparkSession, data_dir: str, period: Rep
 
 def monthly_adjusted_revenue(spark: SparkSession, data_dir: str, cutoff_day: int = 9, as_of_day: int = 15) -> DataFrame:
     inputs = _inputs(spark, data_dir)
-    return rollups.monthly_adjusted_revenue(_enriched_orders(inputs), inputs.cancelled_patients, cutoff_day, as_of_day)
+    return rollups.monthly_adjusted_revenue(
+        _enriched_orders(inputs),
+        inputs.cancelled_patients,
+        cutoff_day,
+        as_of_day,
+        stage=lambda df: stage_table(spark, df, "monthly-cleaned-orders"),
+    )
 
 
 def territory_adjusted_revenue(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
-    a = _audit(spark, data_dir, period)
+    a = _audit(spark, data_dir, period, staged=True)
     return rollups.territory_adjusted_revenue(a.cleaned, a.cancelled_patients, period)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from labrev.config import BusinessRules, ReportPeriod
 from labrev.operators import audits, cohorts, totals
@@ -17,6 +19,7 @@ from labrev.operators.territory import (
     join_physician_territory,
     physician_territory_map,
 )
+from labrev.session import stage_table
 from labrev.sources.dump import ingest_order_dump
 from labrev.sources.tables import ReportInputs
 
@@ -46,31 +49,46 @@ def enriched_orders(inputs: ReportInputs) -> DataFrame:
 
 @dataclass(frozen=True)
 class Audit:
-    """Every table of one report run, derived lazily from one cleaned table."""
+    """Every table of one report run, derived lazily from one cleaned table.
+
+    All cohorts and the current side of the returning-patient check come from
+    the cleaned lines of the period (month start to cutoff), a small slice of
+    the cleaned orders. With ``staged`` set, that slice is computed once and
+    written to the shared folder before the audits branch from it; otherwise
+    every branch is planned from the dump, which suits single-table jobs.
+    """
 
     cleaned: DataFrame
     cancelled_patients: DataFrame
     period: ReportPeriod
+    staged: bool = False
+
+    @cached_property
+    def period_rows(self) -> DataFrame:
+        rows = self.cleaned.where(self.period.in_period(F.col("order_ts")))
+        if self.staged:
+            return stage_table(self.cleaned.sparkSession, rows, "period-cleaned-orders")
+        return rows
 
     @property
     def accessioned(self) -> DataFrame:
-        return cohorts.cohort_accessioned(self.cleaned, self.period)
+        return cohorts.cohort_accessioned(self.period_rows, self.period)
 
     @property
     def ordered(self) -> DataFrame:
-        return cohorts.cohort_ordered(self.cleaned, self.period)
+        return cohorts.cohort_ordered(self.period_rows, self.period)
 
     @property
     def problem_case(self) -> DataFrame:
-        return cohorts.cohort_problem_case(self.cleaned, self.period)
+        return cohorts.cohort_problem_case(self.period_rows, self.period)
 
     @property
     def on_hold(self) -> DataFrame:
-        return cohorts.cohort_on_hold(self.cleaned, self.period)
+        return cohorts.cohort_on_hold(self.period_rows, self.period)
 
     @property
     def this_month(self) -> DataFrame:
-        return cohorts.orders_this_month(self.cleaned, self.period)
+        return cohorts.orders_this_month(self.period_rows, self.period)
 
     @property
     def previous_months(self) -> DataFrame:
@@ -131,6 +149,6 @@ class Audit:
         }
 
 
-def audit(inputs: ReportInputs, period: ReportPeriod) -> Audit:
+def audit(inputs: ReportInputs, period: ReportPeriod, staged: bool = False) -> Audit:
     cleaned = cohorts.cleaned_orders(enriched_orders(inputs), period)
-    return Audit(cleaned=cleaned, cancelled_patients=inputs.cancelled_patients, period=period)
+    return Audit(cleaned=cleaned, cancelled_patients=inputs.cancelled_patients, period=period, staged=staged)

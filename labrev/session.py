@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the report relies on; every one is a standard Spark option.
 REPORT_CONF = {
@@ -45,3 +46,30 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running report jobs on a cluster")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="labrev-checkpoint-"))
     return sc.getCheckpointDir()
+
+
+def stage_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and read it back.
+
+    Used where several branches of one plan read the same intermediate result:
+    it is computed once, the lineage is cut, and a lost executor costs a re-read
+    of shared files instead of a recomputation from the raw dump.
+    """
+    path = f"{shared_dir(spark).rstrip('/')}/staged/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the session's parallelism when its scan yields fewer partitions.
+
+    A small export stored as one large Parquet row group is read by a single
+    task, which then does all the per-row parsing alone. Large inputs already
+    arrive in many splits and pass through untouched, so no shuffle is added
+    at scale.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -38,8 +38,10 @@ class ReportInputs:
             read_rule_lists,
         )
 
+        from labrev.session import spread
+
         return cls(
-            order_dump=read_table(spark, data_dir, "order_dump"),
+            order_dump=spread(read_table(spark, data_dir, "order_dump")),
             creator_lookup=read_creator_lookup(read_table(spark, data_dir, "creator_lookup")),
             physician_lookup=read_physician_lookup(read_table(spark, data_dir, "physician_lookup")),
             cancelled_patients=read_cancelled_patients(read_table(spark, data_dir, "cancelled_patients")),
