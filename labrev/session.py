@@ -60,16 +60,19 @@ def stage_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over the session's parallelism when its scan yields fewer partitions.
+def spread(df: DataFrame, min_partitions: int | None = None, key: str = "order_number") -> DataFrame:
+    """Hash-spread ``df`` over the session's parallelism when its scan yields fewer partitions.
 
     A small export stored as one large Parquet row group is read by a single
     task, which then does all the per-row parsing alone. Large inputs already
     arrive in many splits and pass through untouched, so no shuffle is added
-    at scale.
+    at scale. Rows are spread by ``key`` (an order's lines stay together); a
+    round-robin spread would first sort every row to stay deterministic on retry.
     """
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
+    if key in df.columns:
+        return df.repartition(target, key)
     return df.repartition(target)
