@@ -28,6 +28,7 @@ from labrev.config import (
 from labrev.functions.dates import parse_day_first
 from labrev.functions.money import parse_amount, total
 from labrev.functions.text import contains_service, in_list, null_missing_tokens
+from labrev.operators.audits import semi_join_null_safe
 from labrev.operators.labels import clean_status
 from labrev.operators.territory import broadcast_if_small
 
@@ -168,12 +169,23 @@ def excluded_orders_by_reason(enriched: DataFrame, period: ReportPeriod) -> Data
     )
 
 
-def fanout_revenue_impact(cleaned: DataFrame) -> DataFrame:
+def fanout_revenue_impact(cleaned: DataFrame, physician_lookup: DataFrame | None = None) -> DataFrame:
     """Rows and revenue counted more than once because of conflicting physician lookup rows.
 
-    Cleaned rows are first grouped by the 22 dump columns (one group per order
-    line); a group of c rows counts c - 1 extra rows and (c - 1) x amount extra.
+    Cleaned rows are grouped by the 22 dump columns (one group per order line);
+    a group of c rows counts c - 1 extra rows and (c - 1) x amount extra. Only a
+    physician listed more than once in the lookup can leave several cleaned
+    rows for one line (exact copies merge in the cleaned orders), so given the
+    lookup, only those physicians' rows are grouped, instead of every line.
     """
+    if physician_lookup is not None:
+        listed_twice = (
+            physician_lookup.groupBy(F.col("doctor_name").alias("physician_name"))
+            .count()
+            .where(F.col("count") > 1)
+            .select("physician_name")
+        )
+        cleaned = semi_join_null_safe(cleaned, broadcast_if_small(listed_twice), ["physician_name"])
     lines = cleaned.groupBy(*DUMP_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     extra = F.col("_copies") - 1
     return (
@@ -272,3 +284,65 @@ def approx_patients_by_territory(tagged: DataFrame, relative_error: float = 0.01
     )
 
 
+
+
+# Age bands of waiting lines, in whole days between order time and the end of the day before the run.
+BACKLOG_BANDS = ((0, 1, "0-1 days"), (2, 3, "2-3 days"), (4, 7, "4-7 days"), (8, None, "8+ days"))
+
+
+def ordered_backlog_aging(ordered: DataFrame, period: ReportPeriod) -> DataFrame:
+    """Lines still waiting to be accessioned, by how long they have waited at the run date.
+
+    Age is the number of whole days from the order day to the day before the
+    run date (the last day the Ordered cohort covers). One row per age band with
+    lines, distinct named patients and revenue.
+    """
+    last_day = F.lit(period.yesterday_end.date().isoformat()).cast("date")
+    age = F.datediff(last_day, F.to_date("order_ts"))
+    band = None
+    for low, high, label in BACKLOG_BANDS:
+        cond = age >= low if high is None else age.between(low, high)
+        band = F.when(cond, label) if band is None else band.when(cond, label)
+    return (
+        ordered.withColumn("age_band", band)
+        .groupBy("age_band")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_distinct("patient_name").alias("patients"),
+            total(F.col("amount")).alias("amount_total"),
+            F.min(age).alias("min_age_days"),
+            F.max(age).alias("max_age_days"),
+        )
+    )
+
+
+def accession_turnaround_by_site(accessioned: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Hours from order to accession per receiving lab for the Accessioned cohort.
+
+    Lines without an accession time are counted but have no turnaround; an
+    accession stamped before the order time is counted as ``negative_lines``
+    and kept in the quantiles, since it points at a clock or entry problem.
+    Quantiles come from a bounded-memory sketch merged across partitions.
+    """
+    hours = (F.unix_timestamp("accession_ts") - F.unix_timestamp("order_ts")) / 3600.0
+    timed = accessioned.withColumn("_hours", F.when(F.col("accession_ts").isNotNull(), hours))
+    quantiles = F.percentile_approx("_hours", [0.5, 0.9], accuracy)
+    return (
+        timed.groupBy("lab_site")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count("_hours").alias("timed_lines"),
+            F.count(F.when(F.col("_hours") < 0, 1)).alias("negative_lines"),
+            quantiles.alias("_q"),
+            F.avg("_hours").alias("mean_hours"),
+        )
+        .select(
+            "lab_site",
+            "lines",
+            "timed_lines",
+            "negative_lines",
+            F.col("_q")[0].alias("median_hours"),
+            F.col("_q")[1].alias("p90_hours"),
+            "mean_hours",
+        )
+    )

@@ -261,7 +261,8 @@ def excluded_orders_by_reason(spark: SparkSession, data_dir: str, period: Report
 
 
 def fanout_revenue_impact(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
-    return diagnostics.fanout_revenue_impact(_audit(spark, data_dir, period).cleaned)
+    inputs = _inputs(spark, data_dir)
+    return diagnostics.fanout_revenue_impact(audit(inputs, period).cleaned, inputs.physician_lookup)
 
 
 def cancelled_list_coverage(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
@@ -318,3 +319,15 @@ def monthly_adjusted_revenue(spark: SparkSession, data_dir: str, cutoff_day: int
 def territory_adjusted_revenue(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     a = _audit(spark, data_dir, period, staged=True)
     return rollups.territory_adjusted_revenue(a.cleaned, a.cancelled_patients, period)
+
+
+# Operations views ---------------------------------------------------------------------
+
+def ordered_backlog_aging(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """Ordered-cohort lines, patients and revenue by days waited at the run date."""
+    return diagnostics.ordered_backlog_aging(_audit(spark, data_dir, period).ordered, period)
+
+
+def accession_turnaround_by_site(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """Order-to-accession hours per receiving lab for the Accessioned cohort."""
+    return diagnostics.accession_turnaround_by_site(_audit(spark, data_dir, period).accessioned)

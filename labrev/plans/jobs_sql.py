@@ -374,3 +374,12 @@ BUILD_REPORT_SQL = _q(
     "  + (SELECT count(*) FROM rep_acc) + (SELECT count(*) FROM rep_ord) "
     "UNION ALL SELECT 'Summary', CAST(6 AS BIGINT)) t"
 )
+
+ORDERED_BACKLOG_AGING_SQL = _q(
+    "SELECT age_band, count(*) AS lines, count(DISTINCT patient_name) AS patients, "
+    "CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS amount_total, CAST(min(age) AS INTEGER) AS min_age_days, "
+    "CAST(max(age) AS INTEGER) AS max_age_days FROM ("
+    "SELECT *, CASE WHEN age BETWEEN 0 AND 1 THEN '0-1 days' WHEN age BETWEEN 2 AND 3 THEN '2-3 days' "
+    "WHEN age BETWEEN 4 AND 7 THEN '4-7 days' WHEN age >= 8 THEN '8+ days' END AS age_band FROM ("
+    "SELECT *, date_diff('day', CAST(order_ts AS DATE), DATE '2025-12-14') AS age FROM ord) a) b GROUP BY age_band"
+)

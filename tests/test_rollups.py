@@ -39,3 +39,23 @@ def test_approximate_patients_within_bounds(spark):
     close = [abs(r.approx_patients - r.exact) <= max(0.10 * r.exact, 2) for r in rows]
     assert sum(close) >= 0.95 * len(rows)
     assert all(abs(r.approx_patients - r.exact) <= max(0.25 * r.exact, 3) for r in rows)
+
+
+def test_turnaround_quantiles_against_brute_force(spark):
+    folder = data_dir("sf0.01")
+    got = {r.lab_site: r for r in jobs.accession_turnaround_by_site(spark, folder).collect()}
+    hours: dict = {}
+    for r in jobs.cohort_accessioned(spark, folder).select("lab_site", "order_ts", "accession_ts").collect():
+        hours.setdefault(r.lab_site, [])
+        if r.accession_ts is not None:
+            hours[r.lab_site].append((r.accession_ts - r.order_ts).total_seconds() / 3600.0)
+    assert set(got) == set(hours)
+    for site, values in hours.items():
+        values.sort()
+        row = got[site]
+        assert row.timed_lines == len(values)
+        assert row.negative_lines == sum(v < 0 for v in values)
+        if values:
+            for q, est in ((0.5, row.median_hours), (0.9, row.p90_hours)):
+                rank = sum(v <= est for v in values)
+                assert abs(rank - q * len(values)) <= max(1, 0.01 * len(values)) + 1
