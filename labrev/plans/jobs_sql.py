@@ -383,3 +383,34 @@ ORDERED_BACKLOG_AGING_SQL = _q(
     "WHEN age BETWEEN 4 AND 7 THEN '4-7 days' WHEN age >= 8 THEN '8+ days' END AS age_band FROM ("
     "SELECT *, date_diff('day', CAST(order_ts AS DATE), DATE '2025-12-14') AS age FROM ord) a) b GROUP BY age_band"
 )
+
+# Per-territory summary: the same audits, each run within one (asm, region), null equal to null.
+_SAME_TERRITORY = "x.asm IS NOT DISTINCT FROM t.asm AND x.region IS NOT DISTINCT FROM t.region"
+_TERRITORY = f""",
+t_common AS (SELECT asm, region, patient_name FROM acc WHERE patient_name IS NOT NULL
+             INTERSECT SELECT asm, region, patient_name FROM ord WHERE patient_name IS NOT NULL),
+t_matched AS (SELECT DISTINCT u.asm, u.region, u.patient_name, u.test_ordered, u.amount FROM
+              (SELECT asm, region, patient_name, test_ordered, amount FROM acc
+               UNION ALL SELECT asm, region, patient_name, test_ordered, amount FROM ord) u
+              WHERE EXISTS (SELECT 1 FROM t_common c WHERE c.asm IS NOT DISTINCT FROM u.asm
+                            AND c.region IS NOT DISTINCT FROM u.region AND c.patient_name = u.patient_name)),
+t_repeated AS (SELECT asm, region, patient_name FROM ord WHERE patient_name IS NOT NULL GROUP BY ALL HAVING count(*) > 1),
+t_dup AS (SELECT DISTINCT o.asm, o.region, o.patient_name, o.test_ordered, o.amount FROM ord o
+          WHERE EXISTS (SELECT 1 FROM t_repeated g WHERE g.asm IS NOT DISTINCT FROM o.asm
+                        AND g.region IS NOT DISTINCT FROM o.region AND g.patient_name = o.patient_name)),
+t_canc AS (SELECT DISTINCT asm, region, patient_name, amount FROM ord WHERE patient_name IN (SELECT patient_name FROM cancelled_patients)),
+territories AS (SELECT asm, region FROM acc UNION SELECT asm, region FROM ord),
+t_sum AS (SELECT t.asm, t.region,
+    CAST((SELECT coalesce(sum(amount), 0) FROM acc x WHERE {_SAME_TERRITORY}) AS DECIMAL(28,2)) AS accessioned_total,
+    CAST((SELECT coalesce(sum(amount), 0) FROM ord x WHERE {_SAME_TERRITORY}) AS DECIMAL(28,2)) AS ordered_total,
+    CAST((SELECT coalesce(sum(amount), 0) FROM t_matched x WHERE {_SAME_TERRITORY}) AS DECIMAL(28,2)) AS matched_total,
+    CAST((SELECT coalesce(sum(amount), 0) FROM t_canc x WHERE {_SAME_TERRITORY}) AS DECIMAL(28,2)) AS cancelled_total,
+    CAST((SELECT coalesce(sum(amount), 0) FROM t_dup x WHERE {_SAME_TERRITORY}) AS DECIMAL(28,2)) AS duplicate_total
+  FROM territories t)
+"""
+TERRITORY_ADJUSTED_REVENUE_SQL = BASE + _TERRITORY + (
+    "SELECT asm, region, accessioned_total, ordered_total, matched_total, cancelled_total, duplicate_total, "
+    "CAST(matched_total + cancelled_total + duplicate_total AS DECIMAL(28,2)) AS deductions, "
+    "CAST(ordered_total - (matched_total + cancelled_total + duplicate_total) AS DECIMAL(28,2)) AS adjusted_ordered_total "
+    "FROM t_sum"
+)
