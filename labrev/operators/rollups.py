@@ -30,6 +30,7 @@ def monthly_adjusted_revenue(
     cutoff_day: int = 9,
     as_of_day: int = 15,
     stage: Callable[[DataFrame], DataFrame] | None = None,
+    order_times: DataFrame | None = None,
 ) -> DataFrame:
     """The adjusted revenue summary of every month in the data, each with its own cutoff.
 
@@ -39,6 +40,8 @@ def monthly_adjusted_revenue(
     with their month and de-duplicating once gives every month's cleaned cohort
     rows together. Months without cohort rows give zero totals. ``stage``, when
     given, materialises those rows once before the audits branch from them.
+    ``order_times`` (a table with ``order_ts`` per dump row) lists the months
+    without the lookup joins, since every dump row has at least one enriched row.
     """
     if not 1 <= cutoff_day <= 28 or not 2 <= as_of_day <= 28:
         raise ValueError("cutoff_day must be 1..28 and as_of_day 2..28 so that every month has them")
@@ -48,7 +51,8 @@ def monthly_adjusted_revenue(
     yesterday_end = F.make_timestamp_ntz(year, month, F.lit(as_of_day - 1), F.lit(23), F.lit(59), F.lit(59))
     report_month = F.trunc(ts, "month").alias("report_month")
 
-    months = enriched.where(ts.isNotNull()).select(report_month).distinct()
+    month_source = order_times if order_times is not None else enriched
+    months = month_source.where(ts.isNotNull()).select(report_month).distinct()
     in_scope = (
         enriched.where(ts.isNotNull() & (ts <= cutoff) & cohorts.is_billable_service())
         .withColumn("report_month", F.trunc(ts, "month"))

@@ -34,9 +34,12 @@ def _inputs(spark: SparkSession, data_dir: str) -> ReportInputs:
     return ReportInputs.from_dir(spark, data_dir)
 
 
-def _audit(spark: SparkSession, data_dir: str, period: ReportPeriod, staged: bool = False) -> Audit:
-    """The report's audit; ``staged`` for jobs that branch into several audits."""
-    return audit(_inputs(spark, data_dir), period, staged)
+def _audit(
+    spark: SparkSession, data_dir: str, period: ReportPeriod, staged: bool = False, stage_all: bool = False
+) -> Audit:
+    """The report's audit; ``staged`` for jobs that branch into several audits, ``stage_all``
+    for those that also read earlier months."""
+    return audit(_inputs(spark, data_dir), period, staged, stage_all)
 
 
 # Ingest, classification and territory ---------------------------------------------------
@@ -149,26 +152,26 @@ def cancelled_in_ordered(spark: SparkSession, data_dir: str, period: ReportPerio
 
 
 def repeat_patients(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
-    return _audit(spark, data_dir, period).repeat
+    return _audit(spark, data_dir, period, stage_all=True).repeat
 
 
 def repeat_in_accessioned(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
-    return _audit(spark, data_dir, period, staged=True).repeat_accessioned
+    return _audit(spark, data_dir, period, stage_all=True).repeat_accessioned
 
 
 def repeat_in_ordered(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
-    return _audit(spark, data_dir, period, staged=True).repeat_ordered
+    return _audit(spark, data_dir, period, stage_all=True).repeat_ordered
 
 
 def returning_patient_audit(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """The three returning-patient lists as (audit_check, patient_name, amount)."""
-    lists = _audit(spark, data_dir, period, staged=True).returning_lists()
+    lists = _audit(spark, data_dir, period, stage_all=True).returning_lists()
     return audits.audit_findings(lists).drop("test_ordered")
 
 
 def audit_findings(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """All seven audit lists as one (audit_check, patient_name, test_ordered, amount) table."""
-    return audits.audit_findings(_audit(spark, data_dir, period, staged=True).findings_lists())
+    return audits.audit_findings(_audit(spark, data_dir, period, stage_all=True).findings_lists())
 
 
 # Totals ---------------------------------------------------------------------------------
@@ -313,6 +316,7 @@ def monthly_adjusted_revenue(spark: SparkSession, data_dir: str, cutoff_day: int
         cutoff_day,
         as_of_day,
         stage=lambda df: stage_table(spark, df, "monthly-cleaned-orders"),
+        order_times=_parse_order_dates(_ingest_order_dump(inputs.order_dump)),
     )
 
 

@@ -54,19 +54,29 @@ class Audit:
     All cohorts and the current side of the returning-patient check come from
     the cleaned lines of the period (month start to cutoff), a small slice of
     the cleaned orders. With ``staged`` set, that slice is computed once and
-    written to the shared folder before the audits branch from it; otherwise
-    every branch is planned from the dump, which suits single-table jobs.
+    written to the shared folder before the audits branch from it; with
+    ``stage_all`` the whole cleaned table is staged instead, for jobs that also
+    read earlier months. Otherwise every branch is planned from the dump, which
+    suits single-table jobs.
     """
 
     cleaned: DataFrame
     cancelled_patients: DataFrame
     period: ReportPeriod
     staged: bool = False
+    stage_all: bool = False
+
+    @cached_property
+    def base(self) -> DataFrame:
+        """The cleaned orders; staged whole when both the period and earlier months are read."""
+        if self.stage_all:
+            return stage_table(self.cleaned.sparkSession, self.cleaned, "cleaned-orders")
+        return self.cleaned
 
     @cached_property
     def period_rows(self) -> DataFrame:
-        rows = self.cleaned.where(self.period.in_period(F.col("order_ts")))
-        if self.staged:
+        rows = self.base.where(self.period.in_period(F.col("order_ts")))
+        if self.staged and not self.stage_all:
             return stage_table(self.cleaned.sparkSession, rows, "period-cleaned-orders")
         return rows
 
@@ -92,7 +102,7 @@ class Audit:
 
     @property
     def previous_months(self) -> DataFrame:
-        return cohorts.orders_previous_months(self.cleaned, self.period)
+        return cohorts.orders_previous_months(self.base, self.period)
 
     @property
     def common_patients(self) -> DataFrame:
@@ -149,6 +159,8 @@ class Audit:
         }
 
 
-def audit(inputs: ReportInputs, period: ReportPeriod, staged: bool = False) -> Audit:
+def audit(inputs: ReportInputs, period: ReportPeriod, staged: bool = False, stage_all: bool = False) -> Audit:
     cleaned = cohorts.cleaned_orders(enriched_orders(inputs), period)
-    return Audit(cleaned=cleaned, cancelled_patients=inputs.cancelled_patients, period=period, staged=staged)
+    return Audit(
+        cleaned=cleaned, cancelled_patients=inputs.cancelled_patients, period=period, staged=staged, stage_all=stage_all
+    )
