@@ -8,13 +8,20 @@ from pyspark.sql import functions as F
 from labrev.config import LOOKUP_BROADCAST_MAX_ROWS
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_MAX_ROWS) -> DataFrame:
+BROADCAST_MAX_ROWS_CONF = "labrev.lookup.broadcastMaxRows"
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. A larger side is left to the
-    planner, which shuffle-joins it (and AQE splits skewed keys).
+    The bound defaults to the session setting ``labrev.lookup.broadcastMaxRows``
+    (else ``LOOKUP_BROADCAST_MAX_ROWS``). The check reads at most ``max_rows + 1``
+    rows. A larger side is left to the planner, which shuffle-joins it (and AQE
+    splits skewed keys).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if max_rows is None:
+        max_rows = int(df.sparkSession.conf.get(BROADCAST_MAX_ROWS_CONF, str(LOOKUP_BROADCAST_MAX_ROWS)))
+    if max_rows > 0 and df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 
