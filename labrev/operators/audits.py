@@ -84,6 +84,33 @@ def repeat_patients(this_month: DataFrame, previous_months: DataFrame) -> DataFr
     return semi_join_null_safe(pairs, names, ["patient_name"])
 
 
+def return_intervals(this_month: DataFrame, previous_months: DataFrame) -> DataFrame:
+    """Per returning patient: earlier and report-month line counts and the gap between them.
+
+    ``gap_days`` is the number of calendar days from the patient's last earlier
+    order to their first order of the report month. A short gap next to an
+    earlier line of the same test points at a double booking rather than a
+    genuine repeat test. Each side is first reduced to one row per name (a
+    partial aggregate), so a name with very many lines adds one row to the
+    join. As in :func:`repeat_patients`, a null name matches a null name.
+    """
+    earlier = previous_months.groupBy("patient_name").agg(
+        F.count(F.lit(1)).alias("earlier_lines"), F.max("order_ts").alias("last_earlier_order")
+    )
+    current = this_month.groupBy(F.col("patient_name").alias("_r_patient_name")).agg(
+        F.count(F.lit(1)).alias("month_lines"), F.min("order_ts").alias("first_month_order")
+    )
+    joined = earlier.join(current, F.col("patient_name").eqNullSafe(F.col("_r_patient_name")), "inner")
+    return joined.select(
+        "patient_name",
+        "earlier_lines",
+        "last_earlier_order",
+        "month_lines",
+        "first_month_order",
+        F.datediff(F.to_date("first_month_order"), F.to_date("last_earlier_order")).alias("gap_days"),
+    )
+
+
 def repeat_in_cohort(cohort: DataFrame, repeat: DataFrame) -> DataFrame:
     """Distinct (patient, amount) pairs of a cohort's returning patients, amounts from the cohort."""
     names = repeat.select("patient_name").distinct()

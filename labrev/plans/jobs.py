@@ -163,6 +163,11 @@ def repeat_in_ordered(spark: SparkSession, data_dir: str, period: ReportPeriod =
     return _audit(spark, data_dir, period, stage_all=True).repeat_ordered
 
 
+def patient_return_intervals(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """Days from each returning patient's last earlier order to their first order this month."""
+    return _audit(spark, data_dir, period, stage_all=True).return_intervals
+
+
 def returning_patient_audit(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """The three returning-patient lists as (audit_check, patient_name, amount)."""
     lists = _audit(spark, data_dir, period, stage_all=True).returning_lists()

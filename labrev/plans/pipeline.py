@@ -128,6 +128,10 @@ class Audit:
     def repeat(self) -> DataFrame:
         return audits.repeat_patients(self.this_month, self.previous_months)
 
+    @property
+    def return_intervals(self) -> DataFrame:
+        return audits.return_intervals(self.this_month, self.previous_months)
+
     @property
     def repeat_accessioned(self) -> DataFrame:
         return audits.repeat_in_cohort(self.accessioned, self.repeat)

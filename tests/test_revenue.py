@@ -78,3 +78,33 @@ def test_null_names_match_in_returning_patient_check(spark):
     previous = cohort(spark, [(None, "Panel 9", 5), ("E", "Panel 2", 30), ("E", "Panel 3", 30), ("F", "Panel 1", 1)])
     got = sorted(audits.repeat_patients(this_month, previous).collect(), key=lambda r: (r[0] or "", r[1]))
     assert [tuple(r) for r in got] == [(None, Decimal("5.00")), ("E", Decimal("30.00"))]
+
+
+def test_return_intervals_against_brute_force(spark):
+    from collections import defaultdict
+    from datetime import datetime, timedelta
+
+    # Made-up lines: a name with many earlier lines, a null name, a midnight boundary,
+    # a patient seen only earlier and one seen only this month.
+    earlier = [("Hot", datetime(2025, 11, 1) + timedelta(hours=h)) for h in range(500)]
+    earlier += [(None, datetime(2025, 10, 5, 9)), ("Edge", datetime(2025, 11, 30, 23, 59)),
+                ("Gone", datetime(2025, 9, 1)), ("Edge", datetime(2024, 12, 31))]
+    current = [("Hot", datetime(2025, 12, 3, 8)), ("Hot", datetime(2025, 12, 2, 18)),
+               (None, datetime(2025, 12, 4)), ("Edge", datetime(2025, 12, 1, 0, 0)),
+               ("New", datetime(2025, 12, 6))]
+    schema = "patient_name string, order_ts timestamp_ntz"
+    got = {r.patient_name: tuple(r)[1:] for r in
+           audits.return_intervals(spark.createDataFrame(current, schema), spark.createDataFrame(earlier, schema)).collect()}
+
+    before, now = defaultdict(list), defaultdict(list)
+    for name, ts in earlier:
+        before[name].append(ts)
+    for name, ts in current:
+        now[name].append(ts)
+    expected = {
+        name: (len(before[name]), max(before[name]), len(now[name]), min(now[name]),
+               (min(now[name]).date() - max(before[name]).date()).days)
+        for name in set(before) & set(now)
+    }
+    assert got == expected
+    assert got["Edge"][-1] == 1 and got["Hot"][0] == 500
