@@ -327,7 +327,8 @@ def monthly_adjusted_revenue(spark: SparkSession, data_dir: str, cutoff_day: int
 
 def territory_adjusted_revenue(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     a = _audit(spark, data_dir, period, staged=True)
-    return rollups.territory_adjusted_revenue(a.cleaned, a.cancelled_patients, period)
+    # Both cohorts lie inside the period, so the staged period lines are enough.
+    return rollups.territory_adjusted_revenue(a.period_rows, a.cancelled_patients, period)
 
 
 # Operations views ---------------------------------------------------------------------
