@@ -1,7 +1,9 @@
-"""The adjusted revenue arithmetic on a worked example and on empty input."""
+"""The adjusted revenue arithmetic on a worked example and on empty input, and the returning-patient gaps."""
 
 from __future__ import annotations
 
+from collections import defaultdict
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -81,9 +83,6 @@ def test_null_names_match_in_returning_patient_check(spark):
 
 
 def test_return_intervals_against_brute_force(spark):
-    from collections import defaultdict
-    from datetime import datetime, timedelta
-
     # Made-up lines: a name with many earlier lines, a null name, a midnight boundary,
     # a patient seen only earlier and one seen only this month.
     earlier = [("Hot", datetime(2025, 11, 1) + timedelta(hours=h)) for h in range(500)]
