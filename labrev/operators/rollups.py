@@ -39,7 +39,8 @@ def monthly_adjusted_revenue(
     its cutoff, so each cleaned line belongs to at most one month: tagging lines
     with their month and de-duplicating once gives every month's cleaned cohort
     rows together. Months without cohort rows give zero totals. ``stage``, when
-    given, materialises those rows once before the audits branch from them.
+    given, materialises those rows once, narrowed to the audit columns, before
+    the audits branch from them.
     ``order_times`` (a table with ``order_ts`` per dump row) lists the months
     without the lookup joins, since every dump row has at least one enriched row.
     """
@@ -59,7 +60,7 @@ def monthly_adjusted_revenue(
         .distinct()
     )
     if stage is not None:
-        in_scope = stage(in_scope)
+        in_scope = stage(in_scope.select(*cohorts.AUDIT_COLUMNS, "report_month"))
     status = F.col("status_clean")
     accessioned = in_scope.where(status == STATUS_ACCESSIONED)
     ordered = in_scope.where(status.isin(*STATUS_ORDERED) & (ts <= yesterday_end))

@@ -47,10 +47,6 @@ def enriched_orders(inputs: ReportInputs) -> DataFrame:
     return enrich(ingest_order_dump(inputs.order_dump), inputs.creator_lookup, inputs.physician_lookup, inputs.rules)
 
 
-# The columns that the cohorts, patient audits and totals read from the cleaned orders.
-AUDIT_COLUMNS = ("patient_name", "test_ordered", "amount", "status_clean", "order_ts", "accession_ts")
-
-
 @dataclass(frozen=True)
 class Audit:
     """Every table of one report run, derived lazily from one cleaned table.
@@ -61,7 +57,7 @@ class Audit:
     written to the shared folder before the audits branch from it; with
     ``stage_all`` the whole cleaned table is staged instead, for jobs that also
     read earlier months, keeping only the columns the patient audits and totals
-    read (:data:`AUDIT_COLUMNS`; every row is kept, so per-patient row counts are
+    read (:data:`labrev.operators.cohorts.AUDIT_COLUMNS`; every row is kept, so per-patient row counts are
     unchanged). Otherwise every branch is planned from the dump, which suits
     single-table jobs.
     """
@@ -76,7 +72,7 @@ class Audit:
     def base(self) -> DataFrame:
         """The cleaned orders; staged whole when both the period and earlier months are read."""
         if self.stage_all:
-            return stage_table(self.cleaned.sparkSession, self.cleaned.select(*AUDIT_COLUMNS), "cleaned-orders")
+            return stage_table(self.cleaned.sparkSession, self.cleaned.select(*cohorts.AUDIT_COLUMNS), "cleaned-orders")
         return self.cleaned
 
     @cached_property
