@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labrev.llm import ann, bpe, chat, decontaminate, langid, pii, sharding, warc
+from labrev.llm import ann, bpe, chat, decontaminate, langid, near, pii, sharding, warc
 from labrev.session import shared_dir, stage_table
 
 SHARDS = 16
@@ -110,3 +110,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest rows of every hundredth embedding, one row for each neighbour."""
     vectors = _table(spark, folder, "embeddings")
     return ann.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return near.group_near_copies(_table(spark, folder, "documents"))
