@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from labrev.llm import bitmap
 from labrev.llm.words import ALPHANUMERIC, Words, slices
 from labrev.session import stage_table
 
@@ -25,10 +26,6 @@ WINDOW_WORDS = 10
 _SLOT_BITS = 20
 
 
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
-
-
 def _texts(words: Words, a: int, b: int) -> list[str]:
     return [words.data[s:e].tobytes().lower().decode() for s, e in zip(words.start[a:b], words.end[a:b], strict=True)]
 
@@ -51,16 +48,6 @@ def _item_windows(items: DataFrame, size: int) -> DataFrame:
     return items.select(F.col("item_id"), F.explode(windows("text")).alias("w")).select("item_id", "w.*")
 
 
-def _slot_bitmap(slots: DataFrame) -> np.ndarray:
-    """Which slots of the fixed-size table occur: one bit each."""
-    bits = F.expr("bit_or(shiftleft(1L, CAST(slot % 32 AS INT)))").alias("bits")
-    rows = slots.groupBy(F.shiftright("slot", 5).alias("at")).agg(bits).collect()
-    bitmap = np.zeros((1 << _SLOT_BITS) // 32, np.uint32)
-    for r in rows:
-        bitmap[r["at"]] = r["bits"]
-    return np.unpackbits(bitmap.view(np.uint8), bitorder="little").astype(bool)
-
-
 def _word_counts(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
     """(slot, n): how often words of the wanted slots occur in all documents."""
 
@@ -68,7 +55,7 @@ def _word_counts(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
         total = np.zeros(1 << _SLOT_BITS, np.int64)
         for batch in batches:
             for a, b in slices(batch.column(0)):
-                slots = _slots(Words(batch.column(0)[a:b], ALPHANUMERIC).hash)
+                slots = bitmap.slots(Words(batch.column(0)[a:b], ALPHANUMERIC).hash, _SLOT_BITS)
                 total += np.bincount(slots[wanted[slots]], minlength=len(total))
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["slot", "n"])
@@ -76,10 +63,6 @@ def _word_counts(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
     return docs.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
 
 
-def _slot(word_hash: str) -> F.Column:
-    return F.shiftrightunsigned(word_hash, 64 - _SLOT_BITS)
-
-
 def find_overlap(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): n_words, n_hit and the sorted ids of items found.
 
@@ -90,8 +73,8 @@ def find_overlap(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) ->
     """
     spark = docs.sparkSession
     windows = stage_table(spark, _item_windows(items, size).withColumn("window", F.monotonically_increasing_id()), "item-windows")
-    words = windows.select("window", F.posexplode("hashes").alias("offset", "hash")).withColumn("slot", _slot("hash"))
-    counts = _word_counts(docs, _slot_bitmap(words.select("slot")))
+    words = windows.select("window", F.posexplode("hashes").alias("offset", "hash")).withColumn("slot", bitmap.slot("hash", _SLOT_BITS))
+    counts = _word_counts(docs, bitmap.occupied(words.select("hash"), _SLOT_BITS))
     ranked = words.join(counts, "slot", "left").groupBy("window").agg(
         F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "hash", "offset")).alias("rarest")
     )
@@ -102,14 +85,14 @@ def find_overlap(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) ->
         ),
         "item-prefixes",
     )
-    rare = _slot_bitmap(keyed.select(_slot("hash").alias("slot")))
+    rare = bitmap.occupied(keyed.select("hash"), _SLOT_BITS)
 
     @F.arrow_udf("struct<n_words:bigint,places:array<struct<at:bigint,hash:bigint,middle:int,near:array<string>>>>")
     def search(texts: pa.Array) -> pa.Array:
         rows = []
         for a, b in slices(texts):
             found = Words(texts[a:b], ALPHANUMERIC)
-            hits = np.flatnonzero(rare[_slots(found.hash)])
+            hits = np.flatnonzero(rare[bitmap.slots(found.hash, _SLOT_BITS)])
             bounds = np.searchsorted(hits, found.first)
             for i in range(b - a):
                 first, last = int(found.first[i]), int(found.first[i + 1])

@@ -4,7 +4,7 @@ The shingles of a text fall into segments of a hashed universe whose number grow
 with the size band of the set. Two sets that are alike differ in so few shingles
 that, of each one's cheapest segments, at least one holds the same shingles in
 both. Only texts that share such a segment meet, and then their whole sets are
-compared. The cheapest segments are those with the rarest shingles, by counts
+compared, after half-sized digests have ruled out most pairs. The cheapest segments are those with the rarest shingles, by counts
 over all texts, so common passages hardly ever bring texts together.
 """
 
@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labrev.llm import bitmap
 from labrev.llm.components import components
 from labrev.llm.words import BLANK_SEPARATED, Words, mix, slices
 from labrev.session import stage_table
@@ -30,6 +31,8 @@ _COUNT_BITS, _COUNT_PARTS = 18, 32
 #: Segment keys that one task sorts, about.
 _BUCKET_KEYS = 1 << 21
 _FLUSH_KEYS = 1 << 19
+#: Wanted texts are picked by a bitmap of fixed size before an exact join.
+_WANTED_BITS = 22
 
 
 def _sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -172,37 +175,67 @@ def _shared(bucket: pa.Table) -> pa.Table:
     return pa.table({"list": np.repeat(name, size)[rows].view(np.int64), "class": own[rows]})
 
 
-def _shingle_table(docs: DataFrame, described: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(class, shingles) of the wanted classes, each from one of its texts."""
-    spark = docs.sparkSession
-    one = described.where("class IS NOT NULL").join(wanted, "class", "left_semi").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
+def _fetch(docs: DataFrame, described: DataFrame, wanted: DataFrame, half: bool) -> DataFrame:
+    """(class, n, shingles) of the wanted classes, each from one of its texts, without moving the texts.
+
+    With ``half``, only the lower half of the hash range and 32 bits of each hash.
+    """
+    one = described.join(wanted, "class", "left_semi").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
+    one = stage_table(docs.sparkSession, one, "wanted-texts")
+    is_wanted = bitmap.occupied(one.select(F.xxhash64("doc_id")), _WANTED_BITS)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.filter(pa.array(is_wanted[bitmap.slots(batch.column(1).to_numpy(), _WANTED_BITS)]))
+            size, packed = [], []
+            for shingles in _sets(rows.column(2)):
+                size.append(len(shingles))
+                lower = shingles[: np.searchsorted(shingles, np.uint64(1 << 63))].astype(np.uint32) if half else shingles
+                packed.append(lower.tobytes())
+            columns = [rows.column(0), pa.array(size, pa.int64()), pa.array(packed, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n", "shingles"])
+
+    doc_id = F.col("doc_id").cast("long")
+    found = docs.select(doc_id, F.xxhash64(doc_id), "text").mapInArrow(read, "doc_id long, n long, shingles binary")
+    return stage_table(docs.sparkSession, found.join(one, "doc_id").select("class", "n", "shingles"), "shingle-table")
+
+
+def _common(x: np.ndarray, y: np.ndarray) -> int:
+    both = np.concatenate([x, y])
+    both.sort()
+    return int((both[1:] == both[:-1]).sum())
+
+
+def _may_be_alike(n: pa.Array, left: pa.Array, m: pa.Array, right: pa.Array) -> pa.Array:
+    """False only if the halves already differ in more shingles than whole sets that are alike."""
+    out = []
+    for i, a, j, b in zip(n.to_pylist(), left, m.to_pylist(), right, strict=True):
+        x, y = np.frombuffer(a.as_py(), np.uint32), np.frombuffer(b.as_py(), np.uint32)
+        out.append(len(x) + len(y) - 2 * _common(x, y) <= _may_differ(i, j))
+    return pa.array(out, pa.bool_())
 
-    @F.arrow_udf("binary")
-    def shingles(texts: pa.Array) -> pa.Array:
-        return pa.array([s.tobytes() for s in _sets(texts)], pa.binary())
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(one, "doc_id")
-    return stage_table(spark, texts.select("class", shingles("text").alias("shingles")), "shingle-table")
+def _are_alike(n: pa.Array, left: pa.Array, m: pa.Array, right: pa.Array) -> pa.Array:
+    out = []
+    for a, b in zip(left, right, strict=True):
+        x, y = np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)
+        common = _common(x, y)
+        out.append(100 * common >= ALIKE_PERCENT * (len(x) + len(y) - common))
+    return pa.array(out, pa.bool_())
 
 
-def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose whole sets are alike."""
+def _met(pairs: DataFrame, sets: DataFrame, test) -> DataFrame:
+    """The pairs (a, b) of sets near enough in size that pass the test."""
+    met = pairs.join(sets.toDF("b", "m", "y"), "b").join(sets.toDF("a", "n", "x"), "a")
+    near_size = 100 * F.least("n", "m") >= ALIKE_PERCENT * F.greatest("n", "m")
+    return met.where(near_size).where(F.arrow_udf(test, "boolean")("n", "x", "m", "y")).select("a", "b")
 
-    @F.arrow_udf("boolean")
-    def alike(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = []
-        for a, b in zip(left, right, strict=True):
-            x, y = np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)
-            both = np.concatenate([x, y])
-            both.sort(kind="stable")
-            common = int((both[1:] == both[:-1]).sum())
-            out.append(100 * common >= ALIKE_PERCENT * (len(both) - common))
-        return pa.array(out, pa.bool_())
 
-    size = F.octet_length
-    near_size = 100 * F.least(size("x"), size("y")) >= ALIKE_PERCENT * F.greatest(size("x"), size("y"))
-    met = pairs.join(sets.toDF("b", "y"), "b").join(sets.toDF("a", "x"), "a").where(near_size)
-    return met.where(alike("x", "y")).select("a", "b")
+def _alike(docs: DataFrame, described: DataFrame, halves: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of classes whose whole sets are alike."""
+    likely = stage_table(docs.sparkSession, _met(pairs, halves, _may_be_alike), "likely-copies")
+    wanted = likely.select(F.col("a").alias("class")).union(likely.select("b"))
+    return stage_table(docs.sparkSession, _met(likely, _fetch(docs, described, wanted, half=False), _are_alike), "near-copies")
 
 
 def group_near_copies(docs: DataFrame) -> DataFrame:
@@ -220,18 +253,18 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     # A set has keys for up to half of its shingles.
     postings = _postings(docs, _counts(described), buckets=max(16, shingles // 2 // _BUCKET_KEYS))
     lists = stage_table(spark, postings.groupBy("bucket").applyInArrow(_shared, "list long, class long").distinct(), "shared-segments")
-    sets = _shingle_table(docs, rows, lists)
+    halves = _fetch(docs, rows, lists, half=True)
     # First everyone in a list meets one member, mostly the same one in all lists of a group.
     pivot = lists.groupBy("list").agg(F.min("class").alias("a"))
     first = lists.join(pivot, "list").where("a <> class").select("a", F.col("class").alias("b")).distinct()
-    links = stage_table(spark, _alike(first, sets), "near-copies")
+    links = _alike(docs, rows, halves, first)
     # Then those that are still apart meet each other.
     joined = lists.join(components(links).toDF("class", "group"), "class", "left").withColumn("group", F.coalesce("group", "class"))
     apart = joined.groupBy("list").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g <> h").select("list")
     left = stage_table(spark, joined.join(apart, "list", "left_semi"), "open-segments")
     right = left.select("list", F.col("class").alias("b"), F.col("group").alias("other"))
     rest = left.withColumnRenamed("class", "a").join(right, "list").where("a < b AND group <> other").select("a", "b").distinct()
-    links = links.union(stage_table(spark, _alike(rest.join(first, ["a", "b"], "left_anti"), sets), "near-copies"))
+    links = links.union(_alike(docs, rows, halves, rest.join(first, ["a", "b"], "left_anti")))
     group = components(links).toDF("class", "group")
     grouped = stage_table(spark, rows.join(group, "class", "left").withColumn("group", F.coalesce("group", "class")), "grouped-docs")
     smallest = grouped.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("component_id"))
