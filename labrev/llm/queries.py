@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labrev.llm import ann, bpe, chat, decontaminate, langid, near, pii, sharding, warc
+from labrev.llm import ann, bpe, chat, decontaminate, langid, near, pii, repeats, sharding, warc
 from labrev.session import shared_dir, stage_table
 
 SHARDS = 16
@@ -115,3 +115,9 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return near.group_near_copies(_table(spark, folder, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the bytes of passages that occur more than once, as counts and a digest."""
+    cleaned = repeats.remove_repeats(_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -50,9 +50,9 @@ _INVERSE = _powers(pow(_BASE, -1, 1 << 64), _BLOCK)
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a string column and the offsets of its texts; null is empty."""
+    """The bytes of a string or binary column and the offsets of its texts; null is empty."""
     column = pc.fill_null(column, "") if column.null_count else column
-    width = np.int64 if pa.types.is_large_string(column.type) else np.int32
+    width = np.int64 if column.type in (pa.large_string(), pa.large_binary()) else np.int32
     _, offsets, data = column.buffers()
     if not len(column) or data is None:
         return np.zeros(0, np.uint8), np.zeros(len(column) + 1, np.int64)
