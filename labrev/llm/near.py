@@ -4,7 +4,7 @@ The shingles of a text fall into segments of a hashed universe whose number grow
 with the size band of the set. Two sets that are alike differ in so few shingles
 that, of each one's cheapest segments, at least one holds the same shingles in
 both. Only texts that share such a segment meet, and then their whole sets are
-compared, after half-sized digests have ruled out most pairs. The cheapest segments are those with the rarest shingles, by counts
+compared, after short profiles have ruled out most pairs. The cheapest segments are those with the rarest shingles, by counts
 over all texts, so common passages hardly ever bring texts together.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from labrev.llm import bitmap
 from labrev.llm.components import components
-from labrev.llm.words import BLANK_SEPARATED, Words, mix, slices
+from labrev.llm.words import BLANK_SEPARATED, Words, mix, slices, utf8
 from labrev.session import stage_table
 
 SHINGLE_WORDS = 5
@@ -33,6 +33,8 @@ _BUCKET_KEYS = 1 << 21
 _FLUSH_KEYS = 1 << 19
 #: Wanted texts are picked by a bitmap of fixed size before an exact join.
 _WANTED_BITS = 22
+#: Rounds in which each list's members meet only one of them.
+_PIVOT_ROUNDS = 4
 
 
 def _sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -175,10 +177,10 @@ def _shared(bucket: pa.Table) -> pa.Table:
     return pa.table({"list": np.repeat(name, size)[rows].view(np.int64), "class": own[rows]})
 
 
-def _fetch(docs: DataFrame, described: DataFrame, wanted: DataFrame, half: bool) -> DataFrame:
+def _fetch(docs: DataFrame, described: DataFrame, wanted: DataFrame, profile: bool) -> DataFrame:
     """(class, n, shingles) of the wanted classes, each from one of its texts, without moving the texts.
 
-    With ``half``, only the lower half of the hash range and 32 bits of each hash.
+    With ``profile``, only how many shingles fall into each of 256 parts of the universe, up to 255.
     """
     one = described.join(wanted, "class", "left_semi").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
     one = stage_table(docs.sparkSession, one, "wanted-texts")
@@ -190,8 +192,7 @@ def _fetch(docs: DataFrame, described: DataFrame, wanted: DataFrame, half: bool)
             size, packed = [], []
             for shingles in _sets(rows.column(2)):
                 size.append(len(shingles))
-                lower = shingles[: np.searchsorted(shingles, np.uint64(1 << 63))].astype(np.uint32) if half else shingles
-                packed.append(lower.tobytes())
+                packed.append(_profile(shingles) if profile else shingles.tobytes())
             columns = [rows.column(0), pa.array(size, pa.int64()), pa.array(packed, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n", "shingles"])
 
@@ -206,13 +207,16 @@ def _common(x: np.ndarray, y: np.ndarray) -> int:
     return int((both[1:] == both[:-1]).sum())
 
 
+def _profile(shingles: np.ndarray) -> bytes:
+    parts = np.bincount((shingles & np.uint64(255)).astype(np.int64), minlength=256)
+    return np.minimum(parts, 255).astype(np.uint8).tobytes()
+
+
 def _may_be_alike(n: pa.Array, left: pa.Array, m: pa.Array, right: pa.Array) -> pa.Array:
-    """False only if the halves already differ in more shingles than whole sets that are alike."""
-    out = []
-    for i, a, j, b in zip(n.to_pylist(), left, m.to_pylist(), right, strict=True):
-        x, y = np.frombuffer(a.as_py(), np.uint32), np.frombuffer(b.as_py(), np.uint32)
-        out.append(len(x) + len(y) - 2 * _common(x, y) <= _may_differ(i, j))
-    return pa.array(out, pa.bool_())
+    """False only if the profiles already differ by more shingles than whole sets that are alike."""
+    rows = lambda column: utf8(column)[0].reshape(-1, 256).astype(np.int16)
+    sizes = n.to_numpy() + m.to_numpy()
+    return pa.array(np.abs(rows(left) - rows(right)).sum(axis=1) <= _may_differ(sizes, 0))
 
 
 def _are_alike(n: pa.Array, left: pa.Array, m: pa.Array, right: pa.Array) -> pa.Array:
@@ -231,11 +235,56 @@ def _met(pairs: DataFrame, sets: DataFrame, test) -> DataFrame:
     return met.where(near_size).where(F.arrow_udf(test, "boolean")("n", "x", "m", "y")).select("a", "b")
 
 
-def _alike(docs: DataFrame, described: DataFrame, halves: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of classes whose whole sets are alike."""
-    likely = stage_table(docs.sparkSession, _met(pairs, halves, _may_be_alike), "likely-copies")
-    wanted = likely.select(F.col("a").alias("class")).union(likely.select("b"))
-    return stage_table(docs.sparkSession, _met(likely, _fetch(docs, described, wanted, half=False), _are_alike), "near-copies")
+class _Comparer:
+    """Compares whole sets, fetching each class's set when a likely partner first asks for it."""
+
+    def __init__(self, docs: DataFrame, described: DataFrame, lists: DataFrame):
+        self.docs, self.described = docs, described
+        self.profiles = _fetch(docs, described, lists, profile=True)
+        self.sets: DataFrame | None = None
+
+    def alike(self, pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) of classes whose whole sets are alike."""
+        spark = self.docs.sparkSession
+        likely = stage_table(spark, _met(pairs, self.profiles, _may_be_alike), "likely-copies")
+        wanted = likely.select(F.col("a").alias("class")).union(likely.select("b")).distinct()
+        if self.sets is not None:
+            wanted = wanted.join(self.sets, "class", "left_anti")
+        if self.sets is None or not wanted.isEmpty():
+            more = _fetch(self.docs, self.described, wanted, profile=False)
+            self.sets = more if self.sets is None else self.sets.union(more)
+        return stage_table(spark, _met(likely, self.sets, _are_alike), "near-copies")
+
+
+def _open(lists: DataFrame, links: DataFrame | None) -> DataFrame:
+    """(list, class, group) of the lists whose classes are not all linked yet."""
+    spark = lists.sparkSession
+    if links is None:
+        return lists.withColumn("group", F.col("class"))
+    grouped = lists.join(components(links).toDF("class", "group"), "class", "left").withColumn("group", F.coalesce("group", "class"))
+    apart = grouped.groupBy("list").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g <> h")
+    return stage_table(spark, grouped.join(apart, "list", "left_semi"), "open-segments")
+
+
+def _links(lists: DataFrame, comparer: _Comparer) -> DataFrame:
+    """Links enough to connect all classes that chains of alike sets connect.
+
+    In every round each list's members meet one of them, another one each time, if
+    nothing links the two yet. That joins up large groups of copies. At last all
+    pairs of a list that are still apart meet, so no link between groups is missed.
+    """
+    links = None
+    for turn in range(_PIVOT_ROUNDS):
+        left = _open(lists, links)
+        pivot = left.groupBy("list").agg(F.min_by(F.struct("class", "group"), F.xxhash64("class", F.lit(turn))).alias("p"))
+        met = left.join(pivot, "list").where("group <> p.group")
+        pairs = met.select(F.least("class", "p.class").alias("a"), F.greatest("class", "p.class").alias("b")).distinct()
+        found = comparer.alike(pairs)
+        links = found if links is None else links.union(found)
+    left = _open(lists, links)
+    other = left.select("list", F.col("class").alias("b"), F.col("group").alias("other"))
+    rest = left.withColumnRenamed("class", "a").join(other, "list").where("a < b AND group <> other").select("a", "b").distinct()
+    return links.union(comparer.alike(rest))
 
 
 def group_near_copies(docs: DataFrame) -> DataFrame:
@@ -253,19 +302,7 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     # A set has keys for up to half of its shingles.
     postings = _postings(docs, _counts(described), buckets=max(16, shingles // 2 // _BUCKET_KEYS))
     lists = stage_table(spark, postings.groupBy("bucket").applyInArrow(_shared, "list long, class long").distinct(), "shared-segments")
-    halves = _fetch(docs, rows, lists, half=True)
-    # First everyone in a list meets one member, mostly the same one in all lists of a group.
-    pivot = lists.groupBy("list").agg(F.min("class").alias("a"))
-    first = lists.join(pivot, "list").where("a <> class").select("a", F.col("class").alias("b")).distinct()
-    links = _alike(docs, rows, halves, first)
-    # Then those that are still apart meet each other.
-    joined = lists.join(components(links).toDF("class", "group"), "class", "left").withColumn("group", F.coalesce("group", "class"))
-    apart = joined.groupBy("list").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g <> h").select("list")
-    left = stage_table(spark, joined.join(apart, "list", "left_semi"), "open-segments")
-    right = left.select("list", F.col("class").alias("b"), F.col("group").alias("other"))
-    rest = left.withColumnRenamed("class", "a").join(right, "list").where("a < b AND group <> other").select("a", "b").distinct()
-    links = links.union(_alike(docs, rows, halves, rest.join(first, ["a", "b"], "left_anti")))
-    group = components(links).toDF("class", "group")
+    group = components(_links(lists, _Comparer(docs, rows, lists))).toDF("class", "group")
     grouped = stage_table(spark, rows.join(group, "class", "left").withColumn("group", F.coalesce("group", "class")), "grouped-docs")
     smallest = grouped.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(smallest, "group", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
