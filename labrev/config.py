@@ -51,13 +51,6 @@ LIST_NON_SERVICE_FACILITY = "non_service_facility"
 LIST_BOT_ACCOUNT = "bot_account"
 LIST_FOC_USER = "foc_user"
 
-# Lookup sides are broadcast only below this many rows; larger ones are
-# shuffle-joined (AQE splits skewed keys).
-LOOKUP_BROADCAST_MAX_ROWS = 500_000
-
-# A rule list is configuration; refuse to pull an unexpectedly large one to the driver.
-RULE_LIST_MAX_ROWS = 10_000
-
 
 def ntz(value: datetime) -> Column:
     """A TIMESTAMP_NTZ literal, independent of the session time zone."""
@@ -113,39 +106,25 @@ class ReportPeriod:
 
 @dataclass(frozen=True)
 class BusinessRules:
-    """The literal lists behind the business-line rules, matched exactly."""
+    """The literal lists behind the business-line rules: a (list_name, list_value) table of any size."""
 
-    intl_countries: tuple[str, ...] = ()
-    non_service_facilities: tuple[str, ...] = ()
-    bot_accounts: tuple[str, ...] = ()
-    foc_users: tuple[str, ...] = ()
+    values: DataFrame
 
     @classmethod
-    def from_table(cls, rule_lists: DataFrame, max_rows: int = RULE_LIST_MAX_ROWS) -> "BusinessRules":
-        """Read (list_name, list_value) rows; the list is small configuration.
+    def from_table(cls, rule_lists: DataFrame) -> "BusinessRules":
+        return cls(rule_lists.select("list_name", "list_value"))
 
-        The read is bounded: a table with more than ``max_rows`` rows is refused
-        instead of being pulled to the driver.
+    def mark(self, df: DataFrame, column: str, lists: dict[str, str]) -> DataFrame:
+        """Add a true-or-false column for each ``{new column: list_name}``: is the value in that list?
+
+        Values match exactly, case and spelling included; a null value is in no list.
+        The null-safe comparison gives the join a shuffle of its own where the list
+        is too long to broadcast, so that Spark can split a frequent value.
         """
-        rows = (
-            rule_lists.select("list_name", "list_value")
-            .where(F.col("list_name").isNotNull() & F.col("list_value").isNotNull())
-            .distinct()
-            .limit(max_rows + 1)
-            .collect()
-        )
-        if len(rows) > max_rows:
-            raise ValueError(f"rule_lists holds more than {max_rows} values; it is not a rule list")
-        lists: dict[str, list[str]] = {}
-        for row in rows:
-            lists.setdefault(row["list_name"], []).append(row["list_value"])
-
-        def pick(name: str) -> tuple[str, ...]:
-            return tuple(sorted(lists.get(name, ())))
-
-        return cls(
-            intl_countries=pick(LIST_INTL_COUNTRY),
-            non_service_facilities=pick(LIST_NON_SERVICE_FACILITY),
-            bot_accounts=pick(LIST_BOT_ACCOUNT),
-            foc_users=pick(LIST_FOC_USER),
+        listed = (
+            self.values.where(F.col("list_name").isin(*lists.values()) & F.col("list_value").isNotNull())
+            .groupBy(F.col("list_value").alias("_listed_value"))
+            .agg(*(F.max(F.col("list_name") == name).alias(flag) for flag, name in lists.items()))
         )
+        joined = df.join(listed, F.col(column).eqNullSafe(F.col("_listed_value")), "left").drop("_listed_value")
+        return joined.withColumns({flag: F.coalesce(flag, F.lit(False)) for flag in lists})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # The accepted layouts: d-M-yyyy, d/M/yyyy or yyyy-MM-dd, alone or followed by
 # one space and H:mm or H:mm:ss on a 24-hour clock.
 _TIME = r"(?: (?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d)?)?"
-_DAY_FIRST_LAYOUT = r"^(?:\d{1,2}-\d{1,2}-\d{4}|\d{1,2}/\d{1,2}/\d{4}|\d{4}-\d{2}-\d{2})" + _TIME + "$"
+_DAY_FIRST_LAYOUT = r"^(?:\d{1,2}-\d{1,2}-\d{4}|\d{1,2}/\d{1,2}/\d{4}|\d{4}-\d{2}-\d{2})" + _TIME + r"\z"
 
 REPORT_DATE_FORMAT = "dd-MMM-yyyy"
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import regex
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,11 +37,7 @@ def title_case(c: Column) -> Column:
 
 def clean_label(text: str) -> str:
     """The same strip and title case for a Python string, used on constant labels."""
-    stripped = regex.sub(r"^\s+|\s+$", "", text)
-    return "".join(
-        run[:1].upper() + run[1:].lower() if regex.match(r"\p{L}", run) else run
-        for run in regex.findall(_LETTER_RUNS, stripped)
-    )
+    return re.sub(r"[^\W\d_]+", lambda run: run[0][:1].upper() + run[0][1:].lower(), text.strip())
 
 
 def in_list(c: Column, values: tuple[str, ...] | list[str]) -> Column:

@@ -17,8 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labrev.operators.territory import broadcast_if_small
-
 LINE = ("patient_name", "test_ordered", "amount")
 PAIR = ("patient_name", "amount")
 
@@ -68,7 +66,7 @@ def duplicate_patients(cohort: DataFrame, keys: Sequence[str] = ()) -> DataFrame
 
 def cancelled_in_ordered(ordered: DataFrame, cancelled_patients: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Distinct (patient, amount) Ordered pairs of manually cancelled names, matched exactly."""
-    names = broadcast_if_small(cancelled_patients.select("patient_name").where(F.col("patient_name").isNotNull()).distinct())
+    names = cancelled_patients.select("patient_name").where(F.col("patient_name").isNotNull()).distinct()
     pairs = ordered.select(*keys, *PAIR).distinct()
     return pairs.join(names, "patient_name", "left_semi").select(*keys, *PAIR)
 

@@ -5,24 +5,41 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labrev.config import INTERNATIONAL, NON_SERVICE, SERVICE, SERVICE_FOC, BusinessRules
-from labrev.functions.text import contains_service, in_list
+from labrev.config import (
+    INTERNATIONAL,
+    LIST_BOT_ACCOUNT,
+    LIST_FOC_USER,
+    LIST_INTL_COUNTRY,
+    LIST_NON_SERVICE_FACILITY,
+    NON_SERVICE,
+    SERVICE,
+    SERVICE_FOC,
+    BusinessRules,
+)
+from labrev.functions.text import contains_service
 
+# Which list each column is looked up in, by the name of the resulting flag.
+# Bookers come first, as the territory joins that follow shuffle by booker again.
+_LOOKED_UP = {
+    "created_by": {"_bot_account": LIST_BOT_ACCOUNT, "_foc_user": LIST_FOC_USER},
+    "country": {"_intl_country": LIST_INTL_COUNTRY},
+    "facility": {"_non_service_facility": LIST_NON_SERVICE_FACILITY},
+}
 
-def business_line(rules: BusinessRules) -> Column:
-    """The business line; rules are tried in order and the first true one wins.
 
-    Comparisons are exact. A null value satisfies no condition of its own rule,
-    and a free-of-charge order by anyone not already taken by the bot or the
-    listed free-of-charge users (a null creator included) is ``Service FOC``.
+def business_line() -> Column:
+    """The business line from the list flags; rules are tried in order and the first true one wins.
+
+    A null value satisfies no condition of its own rule, and a free-of-charge
+    order by anyone not already taken by the bot or the listed free-of-charge
+    users (a null creator included) is ``Service FOC``.
     """
-    country, facility, creator = F.col("country"), F.col("facility"), F.col("created_by")
     foc = F.col("payment_status") == "FOC"
     return (
-        F.when(in_list(country, rules.intl_countries), INTERNATIONAL)
-        .when(in_list(facility, rules.non_service_facilities), NON_SERVICE)
-        .when(in_list(creator, rules.bot_accounts), NON_SERVICE)
-        .when(foc & in_list(creator, rules.foc_users), NON_SERVICE)
+        F.when(F.col("_intl_country"), INTERNATIONAL)
+        .when(F.col("_non_service_facility"), NON_SERVICE)
+        .when(F.col("_bot_account"), NON_SERVICE)
+        .when(foc & F.col("_foc_user"), NON_SERVICE)
         .when(foc, SERVICE_FOC)
         .when(contains_service(F.col("sample_category")), SERVICE)
         .otherwise(NON_SERVICE)
@@ -48,7 +65,11 @@ def payment_type() -> Column:
 
 
 def classify_business(dump: DataFrame, rules: BusinessRules) -> DataFrame:
-    return dump.withColumn("business", business_line(rules))
+    """Add ``business``; the rule lists are joined, so they may hold any number of values."""
+    for column, lists in _LOOKED_UP.items():
+        dump = rules.mark(dump, column, lists)
+    flags = [flag for lists in _LOOKED_UP.values() for flag in lists]
+    return dump.withColumn("business", business_line()).drop(*flags)
 
 
 def classify_payment_type(dump: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labrev.config import (
+    LIST_INTL_COUNTRY,
     BILLABLE_PAYMENT_TYPES,
     COHORT_STATUSES,
     NA_TOKENS,
@@ -30,7 +31,6 @@ from labrev.functions.money import parse_amount, total
 from labrev.functions.text import contains_service, in_list, null_missing_tokens
 from labrev.operators.audits import semi_join_null_safe
 from labrev.operators.labels import clean_status
-from labrev.operators.territory import broadcast_if_small
 
 # The 22 columns of the order dump, in export order.
 DUMP_COLUMNS = (
@@ -185,7 +185,7 @@ def fanout_revenue_impact(cleaned: DataFrame, physician_lookup: DataFrame | None
             .where(F.col("count") > 1)
             .select("physician_name")
         )
-        cleaned = semi_join_null_safe(cleaned, broadcast_if_small(listed_twice), ["physician_name"])
+        cleaned = semi_join_null_safe(cleaned, listed_twice, ["physician_name"])
     lines = cleaned.groupBy(*DUMP_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     extra = F.col("_copies") - 1
     return (
@@ -201,7 +201,7 @@ def fanout_revenue_impact(cleaned: DataFrame, physician_lookup: DataFrame | None
 def cancelled_list_coverage(cancelled_patients: DataFrame, ordered: DataFrame, cancelled: DataFrame) -> DataFrame:
     """Each cancelled name with its list entries, Ordered rows and the amount it deducts."""
     entries = cancelled_patients.groupBy("patient_name").agg(F.count(F.lit(1)).alias("list_entries"))
-    names = broadcast_if_small(entries.select("patient_name"))
+    names = entries.select("patient_name")
     ordered_rows = (
         ordered.join(names, "patient_name", "left_semi")
         .groupBy("patient_name")
@@ -256,7 +256,7 @@ def free_of_charge_orders(enriched: DataFrame, period: ReportPeriod) -> DataFram
 def country_rule_audit(ingested: DataFrame, rules: BusinessRules) -> DataFrame:
     """Each country spelling and whether it counts as international (exact match only)."""
     counts = ingested.groupBy("country").agg(F.count(F.lit(1)).alias("dump_rows"))
-    return counts.select("country", in_list(F.col("country"), rules.intl_countries).alias("international"), "dump_rows")
+    return rules.mark(counts, "country", {"international": LIST_INTL_COUNTRY}).select("country", "international", "dump_rows")
 
 
 def category_rule_audit(ingested: DataFrame) -> DataFrame:
@@ -286,19 +286,19 @@ def approx_patients_by_territory(tagged: DataFrame, relative_error: float = 0.01
 
 
 
-# Age bands of waiting lines, in whole days between order time and the end of the day before the run.
+# Age bands of waiting lines, in whole days from the order day to the run date.
 BACKLOG_BANDS = ((0, 1, "0-1 days"), (2, 3, "2-3 days"), (4, 7, "4-7 days"), (8, None, "8+ days"))
 
 
 def ordered_backlog_aging(ordered: DataFrame, period: ReportPeriod) -> DataFrame:
     """Lines still waiting to be accessioned, by how long they have waited at the run date.
 
-    Age is the number of whole days from the order day to the day before the
-    run date (the last day the Ordered cohort covers). One row per age band with
-    lines, distinct named patients and revenue.
+    Age is the number of whole days from the order day to the run date. The cohort
+    ends at the cutoff day, so a run well after it has no young lines. One row per
+    age band with lines, distinct named patients and revenue.
     """
-    last_day = F.lit(period.yesterday_end.date().isoformat()).cast("date")
-    age = F.datediff(last_day, F.to_date("order_ts"))
+    run_date = F.lit(period.as_of.isoformat()).cast("date")
+    age = F.datediff(run_date, F.to_date("order_ts"))
     band = None
     for low, high, label in BACKLOG_BANDS:
         cond = age >= low if high is None else age.between(low, high)

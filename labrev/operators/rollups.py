@@ -44,12 +44,14 @@ def monthly_adjusted_revenue(
     ``order_times`` (a table with ``order_ts`` per dump row) lists the months
     without the lookup joins, since every dump row has at least one enriched row.
     """
-    if not 1 <= cutoff_day <= 28 or not 2 <= as_of_day <= 28:
-        raise ValueError("cutoff_day must be 1..28 and as_of_day 2..28 so that every month has them")
+    if not 1 <= cutoff_day <= 31 or not 2 <= as_of_day <= 31:
+        raise ValueError("cutoff_day must be 1..31 and as_of_day 2..31")
     ts = F.col("order_ts")
+    # A shorter month ends on its last day.
+    day = lambda n: F.least(F.lit(n), F.dayofmonth(F.last_day(ts)))
     year, month = F.year(ts), F.month(ts)
-    cutoff = F.make_timestamp_ntz(year, month, F.lit(cutoff_day), F.lit(23), F.lit(59), F.lit(59))
-    yesterday_end = F.make_timestamp_ntz(year, month, F.lit(as_of_day - 1), F.lit(23), F.lit(59), F.lit(59))
+    cutoff = F.make_timestamp_ntz(year, month, day(cutoff_day), F.lit(23), F.lit(59), F.lit(59))
+    yesterday_end = F.make_timestamp_ntz(year, month, day(as_of_day - 1), F.lit(23), F.lit(59), F.lit(59))
     report_month = F.trunc(ts, "month").alias("report_month")
 
     month_source = order_times if order_times is not None else enriched

@@ -45,7 +45,7 @@ def cleaned_sheet(enriched: DataFrame) -> DataFrame:
     """Every enriched row, unfiltered, with the three times rendered as report text."""
     rendered = {"order_ts": "order_date_v2", "accession_ts": "accession_timestamp_v2", "collection_ts": "collection_timestamp_v2"}
     cols = [
-        format_report_date(F.col(c)).alias(rendered[c]) if c in rendered else F.col(c)
+        format_report_date(F.col(c)).alias(rendered[c]) if c in rendered else F.col(f"`{c}`")
         for c in enriched.columns
     ]
     return enriched.select(*cols)

@@ -5,26 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labrev.config import LOOKUP_BROADCAST_MAX_ROWS
-
-
-BROADCAST_MAX_ROWS_CONF = "labrev.lookup.broadcastMaxRows"
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
-
-    The bound defaults to the session setting ``labrev.lookup.broadcastMaxRows``
-    (else ``LOOKUP_BROADCAST_MAX_ROWS``). The check reads at most ``max_rows + 1``
-    rows. A larger side is left to the planner, which shuffle-joins it (and AQE
-    splits skewed keys).
-    """
-    if max_rows is None:
-        max_rows = int(df.sparkSession.conf.get(BROADCAST_MAX_ROWS_CONF, str(LOOKUP_BROADCAST_MAX_ROWS)))
-    if max_rows > 0 and df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def creator_territory_map(creator_lookup: DataFrame) -> DataFrame:
     """One (created_by, asm, region) per booking account: the row with the smallest row_ord.
@@ -55,7 +35,7 @@ def join_creator_territory(dump: DataFrame, creator_map: DataFrame) -> DataFrame
 
     The map has one row per key, so the row count never changes.
     """
-    right = broadcast_if_small(creator_map.select(F.col("created_by").alias("_creator_key"), "asm", "region"))
+    right = creator_map.select(F.col("created_by").alias("_creator_key"), "asm", "region")
     joined = dump.join(right, F.col("created_by").eqNullSafe(F.col("_creator_key")), "left")
     return joined.drop("_creator_key")
 
@@ -66,9 +46,7 @@ def join_physician_territory(df: DataFrame, physician_map: DataFrame) -> DataFra
     A physician listed k times yields k rows per order line; no match keeps the
     row once with null fallbacks.
     """
-    right = broadcast_if_small(
-        physician_map.select(F.col("physician_name").alias("_physician_key"), "asm_fallback", "region_fallback")
-    )
+    right = physician_map.select(F.col("physician_name").alias("_physician_key"), "asm_fallback", "region_fallback")
     joined = df.join(right, F.col("physician_name").eqNullSafe(F.col("_physician_key")), "left")
     return joined.drop("_physician_key")
 

@@ -152,15 +152,15 @@ def cancelled_in_ordered(spark: SparkSession, data_dir: str, period: ReportPerio
 
 
 def repeat_patients(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
-    return _audit(spark, data_dir, period, stage_all=True).repeat
+    return _audit(spark, data_dir, period, staged=True).repeat
 
 
 def repeat_in_accessioned(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
-    return _audit(spark, data_dir, period, stage_all=True).repeat_accessioned
+    return _audit(spark, data_dir, period, staged=True).repeat_accessioned
 
 
 def repeat_in_ordered(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
-    return _audit(spark, data_dir, period, stage_all=True).repeat_ordered
+    return _audit(spark, data_dir, period, staged=True).repeat_ordered
 
 
 def patient_return_intervals(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
@@ -170,13 +170,13 @@ def patient_return_intervals(spark: SparkSession, data_dir: str, period: ReportP
 
 def returning_patient_audit(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """The three returning-patient lists as (audit_check, patient_name, amount)."""
-    lists = _audit(spark, data_dir, period, stage_all=True).returning_lists()
+    lists = _audit(spark, data_dir, period, staged=True).returning_lists()
     return audits.audit_findings(lists).drop("test_ordered")
 
 
 def audit_findings(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """All seven audit lists as one (audit_check, patient_name, test_ordered, amount) table."""
-    return audits.audit_findings(_audit(spark, data_dir, period, stage_all=True).findings_lists())
+    return audits.audit_findings(_audit(spark, data_dir, period, staged=True).findings_lists())
 
 
 # Totals ---------------------------------------------------------------------------------

@@ -391,7 +391,7 @@ ORDERED_BACKLOG_AGING_SQL = _q(
     "CAST(max(age) AS INTEGER) AS max_age_days FROM ("
     "SELECT *, CASE WHEN age BETWEEN 0 AND 1 THEN '0-1 days' WHEN age BETWEEN 2 AND 3 THEN '2-3 days' "
     "WHEN age BETWEEN 4 AND 7 THEN '4-7 days' WHEN age >= 8 THEN '8+ days' END AS age_band FROM ("
-    "SELECT *, date_diff('day', CAST(order_ts AS DATE), DATE '2025-12-14') AS age FROM ord) a) b GROUP BY age_band"
+    "SELECT *, date_diff('day', CAST(order_ts AS DATE), DATE '2025-12-15') AS age FROM ord) a) b GROUP BY age_band"
 )
 
 # Per-territory summary: the same audits, each run within one (asm, region), null equal to null.

@@ -47,6 +47,17 @@ def enriched_orders(inputs: ReportInputs) -> DataFrame:
     return enrich(ingest_order_dump(inputs.order_dump), inputs.creator_lookup, inputs.physician_lookup, inputs.rules)
 
 
+def earlier_pairs(inputs: ReportInputs, period: ReportPeriod) -> DataFrame:
+    """Distinct (patient, amount) of billable service lines from before the report month.
+
+    Neither the lookups nor whole-row de-duplication can change these pairs, so
+    the history is read in a few columns and never joined to the lookups.
+    """
+    classified = classify_payment_type(classify_business(ingest_order_dump(inputs.order_dump), inputs.rules))
+    lines = normalise_labels(parse_order_dates(classified)).where(cohorts.is_billable_service())
+    return cohorts.orders_previous_months(lines, period).select(*audits.PAIR).distinct()
+
+
 @dataclass(frozen=True)
 class Audit:
     """Every table of one report run, derived lazily from one cleaned table.
@@ -67,6 +78,7 @@ class Audit:
     period: ReportPeriod
     staged: bool = False
     stage_all: bool = False
+    earlier: DataFrame | None = None
 
     @cached_property
     def base(self) -> DataFrame:
@@ -126,9 +138,11 @@ class Audit:
     def cancelled(self) -> DataFrame:
         return audits.cancelled_in_ordered(self.ordered, self.cancelled_patients)
 
-    @property
+    @cached_property
     def repeat(self) -> DataFrame:
-        return audits.repeat_patients(self.this_month, self.previous_months)
+        earlier = self.previous_months if self.earlier is None else self.earlier
+        found = audits.repeat_patients(self.this_month, earlier)
+        return stage_table(found.sparkSession, found, "repeat-patients") if self.staged else found
 
     @property
     def return_intervals(self) -> DataFrame:
@@ -168,5 +182,5 @@ class Audit:
 def audit(inputs: ReportInputs, period: ReportPeriod, staged: bool = False, stage_all: bool = False) -> Audit:
     cleaned = cohorts.cleaned_orders(enriched_orders(inputs), period)
     return Audit(
-        cleaned=cleaned, cancelled_patients=inputs.cancelled_patients, period=period, staged=staged, stage_all=stage_all
+        earlier=earlier_pairs(inputs, period), cleaned=cleaned, cancelled_patients=inputs.cancelled_patients, period=period, staged=staged, stage_all=stage_all
     )

@@ -55,12 +55,12 @@ def build_report(
 ) -> DataFrame:
     """Run the report over the tables under ``data_dir`` and list what was written.
 
-    ``report_dir`` defaults to ``report`` under the session's checkpoint folder
-    (``spark.checkpoint.dir``), which on a cluster is shared storage. Returns
+    ``report_dir`` defaults to ``report`` in the folder that ``spark.checkpoint.dir``
+    names, the same for every session, so a later run takes the place of the last. Returns
     (table_name, row_count), one row per table written.
     """
     period = period or ReportPeriod()
-    report_dir = report_dir or f"{shared_dir(spark).rstrip('/')}/report"
+    report_dir = report_dir or f"{(spark.conf.get('spark.checkpoint.dir', None) or shared_dir(spark)).rstrip('/')}/report"
     run = run_report(ReportInputs.from_dir(spark, data_dir), report_dir, period, spark)
     rows = [(t["table_name"], t["row_count"]) for t in run.written]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")

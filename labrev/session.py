@@ -58,18 +58,3 @@ def stage_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = f"{shared_dir(spark).rstrip('/')}/staged/{name}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over the session's parallelism when its scan yields fewer partitions.
-
-    A small export stored as one large Parquet row group is read by a single
-    task, which then does all the per-row parsing alone. Large inputs already
-    arrive in many splits and pass through untouched, so no shuffle is added
-    at scale.
-    """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

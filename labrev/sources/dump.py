@@ -57,7 +57,7 @@ def ingest_order_dump(dump: DataFrame) -> DataFrame:
     check_dump_columns(dump)
     columns = []
     for name, dtype in dump.dtypes:
-        c = dump[name]
+        c = F.col(f"`{name}`")
         if dtype == "string":
             c = null_missing_tokens(c)
         if name == "amount":

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from labrev.config import BusinessRules
+from labrev.sources.lookups import (
+    read_cancelled_patients,
+    read_creator_lookup,
+    read_physician_lookup,
+    read_rule_lists,
+)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -19,31 +25,32 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-@dataclass(frozen=True)
 class ReportInputs:
-    """The five inputs of one report run, as DataFrames plus the parsed rule lists."""
+    """The five input tables of a report run; each is opened when a job first asks for it."""
 
-    order_dump: DataFrame
-    creator_lookup: DataFrame
-    physician_lookup: DataFrame
-    cancelled_patients: DataFrame
-    rules: BusinessRules
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._read = lambda name: read_table(spark, data_dir, name)
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> "ReportInputs":
-        from labrev.sources.lookups import (
-            read_cancelled_patients,
-            read_creator_lookup,
-            read_physician_lookup,
-            read_rule_lists,
-        )
-
-        from labrev.session import spread
-
-        return cls(
-            order_dump=spread(read_table(spark, data_dir, "order_dump")),
-            creator_lookup=read_creator_lookup(read_table(spark, data_dir, "creator_lookup")),
-            physician_lookup=read_physician_lookup(read_table(spark, data_dir, "physician_lookup")),
-            cancelled_patients=read_cancelled_patients(read_table(spark, data_dir, "cancelled_patients")),
-            rules=BusinessRules.from_table(read_rule_lists(read_table(spark, data_dir, "rule_lists"))),
-        )
+        return cls(spark, data_dir)
+
+    @cached_property
+    def order_dump(self) -> DataFrame:
+        return self._read("order_dump")
+
+    @cached_property
+    def creator_lookup(self) -> DataFrame:
+        return read_creator_lookup(self._read("creator_lookup"))
+
+    @cached_property
+    def physician_lookup(self) -> DataFrame:
+        return read_physician_lookup(self._read("physician_lookup"))
+
+    @cached_property
+    def cancelled_patients(self) -> DataFrame:
+        return read_cancelled_patients(self._read("cancelled_patients"))
+
+    @cached_property
+    def rules(self) -> BusinessRules:
+        return BusinessRules.from_table(read_rule_lists(self._read("rule_lists")))
