@@ -22,6 +22,12 @@ def _among_smaller(edges: DataFrame) -> DataFrame:
     return moved.union(smallest.toDF("u", "v")).distinct()
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour that has none itself, or none."""
+    ends = edges.select("u", F.lit(1).alias("above"), F.lit(0).alias("below")).union(edges.select("v", F.lit(0), F.lit(1)))
+    return ends.groupBy("u").agg((F.sum("above") + F.max("below")).alias("n")).where("n > 1").isEmpty()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, component) of all nodes with a link; the component is its smallest node.
 
@@ -31,11 +37,9 @@ def components(edges: DataFrame) -> DataFrame:
     """
     spark = edges.sparkSession
     linked = edges.toDF("u", "v").where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    state, at = None, linked.distinct()
+    at = linked.distinct()
     while True:
         at = stage_table(spark, _among_smaller(_to_smallest(at)), "component-links")
-        now = at.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == state:
+        if _are_stars(at):
             break
-        state = now
     return at.toDF("node", "component").union(at.select("v", "v").distinct())

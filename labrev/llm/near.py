@@ -31,10 +31,10 @@ _COUNT_BITS, _COUNT_PARTS = 18, 32
 #: Segment keys that one task sorts, about.
 _BUCKET_KEYS = 1 << 21
 _FLUSH_KEYS = 1 << 19
+#: Members of a list that meet as many others in one cell, about, and members for one task.
+_BLOCK, _BUCKET_MEMBERS = 512, 1 << 14
 #: Wanted texts are picked by a bitmap of fixed size before an exact join.
 _WANTED_BITS = 22
-#: Rounds in which each list's members meet only one of them.
-_PIVOT_ROUNDS = 4
 
 
 def _sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -47,27 +47,28 @@ def _class_of(shingles: np.ndarray) -> int:
 
 
 def _describe(docs: DataFrame) -> DataFrame:
-    """Per text its id, set size and class (equal sets have equal classes), and each task's shingle counts."""
+    """Per text its id, set size, class (equal sets have equal classes) and profile, and each task's shingle counts."""
+    names = ["doc_id", "n_shingles", "class", "profile", "part", "counts"]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << _COUNT_BITS, np.int64)
         for batch in batches:
-            size, of = [], []
+            size, of, profile = [], [], []
             for shingles in _sets(batch.column(1)):
                 size.append(len(shingles))
                 of.append(_class_of(shingles) if len(shingles) else None)
+                profile.append(_profile(shingles) if len(shingles) else None)
                 np.add.at(total, (shingles & np.uint64(len(total) - 1)).astype(np.int64), 1)
             none = pa.nulls(len(size))
-            columns = [batch.column(0), pa.array(size, pa.int64()), pa.array(of, pa.int64()), none.cast(pa.int32()), none.cast(pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "class", "part", "counts"])
+            described = [pa.array(size, pa.int64()), pa.array(of, pa.int64()), pa.array(profile, pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *described, none.cast(pa.int32()), none.cast(pa.binary())], names=names)
         parts = [p.tobytes() for p in np.split(total, _COUNT_PARTS)]
         none = pa.nulls(len(parts), pa.int64())
-        yield pa.RecordBatch.from_arrays(
-            [none, none, none, pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())],
-            names=["doc_id", "n_shingles", "class", "part", "counts"],
-        )
+        counted = [pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())]
+        yield pa.RecordBatch.from_arrays([none, none, none, pa.nulls(len(parts), pa.binary()), *counted], names=names)
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, "doc_id long, n_shingles long, class long, part int, counts binary")
+    schema = "doc_id long, n_shingles long, class long, profile binary, part int, counts binary"
+    rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, schema)
     return stage_table(docs.sparkSession, rows, "shingle-sets")
 
 
@@ -177,28 +178,20 @@ def _shared(bucket: pa.Table) -> pa.Table:
     return pa.table({"list": np.repeat(name, size)[rows].view(np.int64), "class": own[rows]})
 
 
-def _fetch(docs: DataFrame, described: DataFrame, wanted: DataFrame, profile: bool) -> DataFrame:
-    """(class, n, shingles) of the wanted classes, each from one of its texts, without moving the texts.
-
-    With ``profile``, only how many shingles fall into each of 256 parts of the universe, up to 255.
-    """
-    one = described.join(wanted, "class", "left_semi").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
-    one = stage_table(docs.sparkSession, one, "wanted-texts")
-    is_wanted = bitmap.occupied(one.select(F.xxhash64("doc_id")), _WANTED_BITS)
+def _fetch(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(class, n, shingles) of the wanted (class, doc_id), without moving the texts."""
+    is_wanted = bitmap.occupied(wanted.select(F.xxhash64("doc_id")), _WANTED_BITS)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.filter(pa.array(is_wanted[bitmap.slots(batch.column(1).to_numpy(), _WANTED_BITS)]))
-            size, packed = [], []
-            for shingles in _sets(rows.column(2)):
-                size.append(len(shingles))
-                packed.append(_profile(shingles) if profile else shingles.tobytes())
-            columns = [rows.column(0), pa.array(size, pa.int64()), pa.array(packed, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n", "shingles"])
+            sets = list(_sets(rows.column(2)))
+            packed = [pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())]
+            yield pa.RecordBatch.from_arrays([rows.column(0), *packed], names=["doc_id", "n", "shingles"])
 
     doc_id = F.col("doc_id").cast("long")
     found = docs.select(doc_id, F.xxhash64(doc_id), "text").mapInArrow(read, "doc_id long, n long, shingles binary")
-    return stage_table(docs.sparkSession, found.join(one, "doc_id").select("class", "n", "shingles"), "shingle-table")
+    return stage_table(docs.sparkSession, found.join(wanted, "doc_id").select("class", "n", "shingles"), "shingle-table")
 
 
 def _common(x: np.ndarray, y: np.ndarray) -> int:
@@ -235,56 +228,77 @@ def _met(pairs: DataFrame, sets: DataFrame, test) -> DataFrame:
     return met.where(near_size).where(F.arrow_udf(test, "boolean")("n", "x", "m", "y")).select("a", "b")
 
 
-class _Comparer:
-    """Compares whole sets, fetching each class's set when a likely partner first asks for it."""
-
-    def __init__(self, docs: DataFrame, described: DataFrame, lists: DataFrame):
-        self.docs, self.described = docs, described
-        self.profiles = _fetch(docs, described, lists, profile=True)
-        self.sets: DataFrame | None = None
-
-    def alike(self, pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) of classes whose whole sets are alike."""
-        spark = self.docs.sparkSession
-        likely = stage_table(spark, _met(pairs, self.profiles, _may_be_alike), "likely-copies")
-        wanted = likely.select(F.col("a").alias("class")).union(likely.select("b")).distinct()
-        if self.sets is not None:
-            wanted = wanted.join(self.sets, "class", "left_anti")
-        if self.sets is None or not wanted.isEmpty():
-            more = _fetch(self.docs, self.described, wanted, profile=False)
-            self.sets = more if self.sets is None else self.sets.union(more)
-        return stage_table(spark, _met(likely, self.sets, _are_alike), "near-copies")
-
-
-def _open(lists: DataFrame, links: DataFrame | None) -> DataFrame:
-    """(list, class, group) of the lists whose classes are not all linked yet."""
-    spark = lists.sparkSession
-    if links is None:
-        return lists.withColumn("group", F.col("class"))
-    grouped = lists.join(components(links).toDF("class", "group"), "class", "left").withColumn("group", F.coalesce("group", "class"))
-    apart = grouped.groupBy("list").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g <> h")
-    return stage_table(spark, grouped.join(apart, "list", "left_semi"), "open-segments")
-
-
-def _links(lists: DataFrame, comparer: _Comparer) -> DataFrame:
-    """Links enough to connect all classes that chains of alike sets connect.
-
-    In every round each list's members meet one of them, another one each time, if
-    nothing links the two yet. That joins up large groups of copies. At last all
-    pairs of a list that are still apart meet, so no link between groups is missed.
+def _alike(docs: DataFrame, classes: DataFrame, likely: DataFrame) -> DataFrame:
+    """The pairs (a, b) of classes whose whole sets are alike; only these classes' sets are read."""
+    spark = docs.sparkSession
+    likely = stage_table(spark, likely, "likely-copies")
+    wanted = likely.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    sets = _fetch(docs, stage_table(spark, classes.join(wanted, "class").select("class", "doc_id"), "wanted-texts"))
+    return stage_table(spark, _met(likely, sets, _are_alike), "near-copies")
+
+
+def _pivot_pairs(lists: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each list's members paired with the one that is in most lists: of many edited copies, the least edited."""
+    pivot = lists.join(classes.select("class", "lists"), "class").groupBy("list").agg(F.max(F.struct("lists", "class")).alias("most"))
+    met = lists.join(pivot.select("list", F.col("most.class").alias("pivot")), "list").where("class <> pivot")
+    return met.select(F.least("class", "pivot").alias("a"), F.greatest("class", "pivot").alias("b")).distinct()
+
+
+def _compare_cells(bucket: pa.Table) -> pa.Table:
+    """The pairs within cells, of an asking class and one of another group, that may be alike by their profiles."""
+    bucket = bucket.sort_by("cell").combine_chunks()
+    cell, own, group, size = (bucket[c].to_numpy() for c in ("cell", "class", "group", "n_shingles"))
+    asks = bucket["asks"].to_numpy()
+    profile = utf8(bucket["profile"].combine_chunks())[0].reshape(-1, 256)
+    edges = np.concatenate([[0], np.flatnonzero(cell[1:] != cell[:-1]) + 1, [len(cell)]])
+    pairs = [np.zeros((0, 2), np.int64)]
+    for a, b in zip(edges[:-1], edges[1:], strict=True):
+        members = a + np.flatnonzero(~asks[a:b])
+        for i in a + np.flatnonzero(asks[a:b]):
+            near = (100 * np.minimum(size[members], size[i]) >= ALIKE_PERCENT * np.maximum(size[members], size[i])) & (group[members] != group[i])
+            others = members[near]
+            x, y = profile[others], profile[i]
+            apart = (np.maximum(x, y) - np.minimum(x, y)).sum(axis=1, dtype=np.int64)
+            found = own[others[apart <= _may_differ(size[others] + size[i], 0)]]
+            pairs.append(np.stack([np.minimum(found, own[i]), np.maximum(found, own[i])], axis=1))
+    found = np.unique(np.concatenate(pairs), axis=0)
+    return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+
+def _pairs_still_apart(lists: DataFrame, classes: DataFrame) -> DataFrame:
+    """The likely pairs (a, b) of classes of different groups in a list of (list, class, group).
+
+    All members outside a list's largest group ask all others. A long list is laid out
+    as a square of cells of about _BLOCK by _BLOCK members, so no task gets all of it.
+    """
+    sizes = lists.groupBy("list", "group").agg(F.count("*").alias("n")).groupBy("list")
+    sizes = sizes.agg(F.max(F.struct("n", "group")).alias("main"), F.ceil(F.sum("n") / _BLOCK).cast("int").alias("side"))
+    rows = lists.join(sizes, "list").withColumn("own", F.pmod(F.xxhash64("class"), "side").cast("int"))
+    line = F.sequence(F.lit(0), F.col("side") - 1)
+    member = F.transform(line, lambda i: F.struct(i.alias("row"), F.col("own").alias("column"), F.lit(False).alias("asks")))
+    asking = F.transform(line, lambda i: F.struct(F.col("own").alias("row"), i.alias("column"), F.lit(True).alias("asks")))
+    placed = rows.withColumn("at", F.explode(F.when(F.col("group") == F.col("main.group"), member).otherwise(F.concat(member, asking))))
+    placed = placed.select("class", "group", "at.asks", F.xxhash64("list", "at.row", "at.column").alias("cell"))
+    buckets = max(64, lists.count() // _BUCKET_MEMBERS)
+    dealt = placed.join(classes.select("class", "n_shingles", "profile"), "class").withColumn("bucket", F.pmod("cell", F.lit(buckets)))
+    return dealt.groupBy("bucket").applyInArrow(_compare_cells, "a long, b long").distinct()
+
+
+def _groups(docs: DataFrame, classes: DataFrame, lists: DataFrame) -> DataFrame:
+    """(class, group) of all classes that chains of alike sets connect with others.
+
+    First each list's members meet one of them, which joins up large groups of
+    copies. Then those members of a list that are still apart meet each other, so
+    no link between groups is missed.
     """
-    links = None
-    for turn in range(_PIVOT_ROUNDS):
-        left = _open(lists, links)
-        pivot = left.groupBy("list").agg(F.min_by(F.struct("class", "group"), F.xxhash64("class", F.lit(turn))).alias("p"))
-        met = left.join(pivot, "list").where("group <> p.group")
-        pairs = met.select(F.least("class", "p.class").alias("a"), F.greatest("class", "p.class").alias("b")).distinct()
-        found = comparer.alike(pairs)
-        links = found if links is None else links.union(found)
-    left = _open(lists, links)
-    other = left.select("list", F.col("class").alias("b"), F.col("group").alias("other"))
-    rest = left.withColumnRenamed("class", "a").join(other, "list").where("a < b AND group <> other").select("a", "b").distinct()
-    return links.union(comparer.alike(rest))
+    spark = docs.sparkSession
+    profiles = classes.select("class", "n_shingles", "profile")
+    groups = components(_alike(docs, classes, _met(_pivot_pairs(lists, classes), profiles, _may_be_alike))).toDF("class", "group")
+    grouped = lists.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
+    apart = grouped.groupBy("list").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g <> h")
+    left = stage_table(spark, grouped.join(apart, "list", "left_semi"), "open-segments")
+    more = _alike(docs, classes, _pairs_still_apart(left, classes))
+    return groups if more.isEmpty() else components(groups.union(more)).toDF("class", "group")
 
 
 def group_near_copies(docs: DataFrame) -> DataFrame:
@@ -302,7 +316,11 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     # A set has keys for up to half of its shingles.
     postings = _postings(docs, _counts(described), buckets=max(16, shingles // 2 // _BUCKET_KEYS))
     lists = stage_table(spark, postings.groupBy("bucket").applyInArrow(_shared, "list long, class long").distinct(), "shared-segments")
-    group = components(_links(lists, _Comparer(docs, rows, lists))).toDF("class", "group")
+    classes = (
+        described.join(lists.groupBy("class").agg(F.count("*").alias("lists")), "class").groupBy("class")
+        .agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n_shingles", "profile", "lists")))
+    )
+    group = _groups(docs, stage_table(spark, classes, "shared-classes"), lists)
     grouped = stage_table(spark, rows.join(group, "class", "left").withColumn("group", F.coalesce("group", "class")), "grouped-docs")
     smallest = grouped.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(smallest, "group", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
