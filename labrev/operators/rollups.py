@@ -1,13 +1,13 @@
 """Adjusted revenue summaries per report month and per sales territory.
 
-Both run the single-period audit logic with a grouping key, in one pass over
-the data: every audit join also matches on the key, and every total is grouped
-by it. No loop over months or territories runs on the driver.
+Months are audited each on its own, in one pass over the data: every audit join
+also matches on the month. Territories share the audits of the period, and each
+deduction counts in one territory. No loop over months or territories runs on the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,13 +71,28 @@ def monthly_adjusted_revenue(
     return months.join(summary, "report_month", "left").select("report_month", *filled)
 
 
+def _with_territory(found: DataFrame, ordered: DataFrame, accessioned: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each row of an audit list with the one territory whose Ordered, or else Accessioned, lines hold it.
+
+    Of several territories the smallest by region, then manager, gets the row; nulls come last.
+    """
+    place = F.struct("late", F.col("region").isNull().alias("no_region"), "region", F.col("asm").isNull().alias("no_asm"), "asm")
+    lines = ordered.withColumn("late", F.lit(0)).unionByName(accessioned.withColumn("late", F.lit(1)))
+    owners = lines.groupBy(*columns).agg(F.min(place).alias("place")).select("place.asm", "place.region", *columns)
+    return audits.semi_join_null_safe(owners, found, columns)
+
+
 def territory_adjusted_revenue(cleaned: DataFrame, cancelled_patients: DataFrame, period: ReportPeriod) -> DataFrame:
-    """The adjusted revenue summary per (asm, region), audits done within each territory.
+    """The adjusted revenue summary per (asm, region); every column adds up to the summary of the period.
 
-    Each territory's Ordered total loses the matched, cancelled and duplicate
-    lines found among its own cohort rows; a null manager or region is a
-    territory of its own.
+    Patients are audited over the whole period, as one may be booked in several
+    territories. Each deduction then counts in exactly one of them. A null
+    manager or region is a territory of its own.
     """
     accessioned = cohorts.cohort_accessioned(cleaned, period)
     ordered = cohorts.cohort_ordered(cleaned, period)
-    return _keyed_summary(accessioned, ordered, cancelled_patients, ["asm", "region"])
+    a, o = (audits.named(c.select("asm", "region", *audits.LINE)) for c in (accessioned, ordered))
+    matched = _with_territory(audits.matched_patient_lines(accessioned, ordered), o, a, audits.LINE)
+    cancelled = _with_territory(audits.cancelled_in_ordered(ordered, cancelled_patients), o, a, audits.PAIR)
+    duplicates = _with_territory(audits.duplicate_patients(ordered), o, a, audits.LINE)
+    return totals.revenue_summary(accessioned, ordered, matched, cancelled, duplicates, ["asm", "region"])

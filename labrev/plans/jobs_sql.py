@@ -394,21 +394,18 @@ ORDERED_BACKLOG_AGING_SQL = _q(
     "SELECT *, date_diff('day', CAST(order_ts AS DATE), DATE '2025-12-15') AS age FROM ord) a) b GROUP BY age_band"
 )
 
-# Per-territory summary: the same audits, each run within one (asm, region), null equal to null.
+# Per-territory summary: the period's deductions, each with one of the territories that hold such a line.
 _SAME_TERRITORY = "x.asm IS NOT DISTINCT FROM t.asm AND x.region IS NOT DISTINCT FROM t.region"
+_FIRST = "ORDER BY late, region NULLS LAST, asm NULLS LAST) = 1"
 _TERRITORY = f""",
-t_common AS (SELECT asm, region, patient_name FROM acc WHERE patient_name IS NOT NULL
-             INTERSECT SELECT asm, region, patient_name FROM ord WHERE patient_name IS NOT NULL),
-t_matched AS (SELECT DISTINCT u.asm, u.region, u.patient_name, u.test_ordered, u.amount FROM
-              (SELECT asm, region, patient_name, test_ordered, amount FROM acc
-               UNION ALL SELECT asm, region, patient_name, test_ordered, amount FROM ord) u
-              WHERE EXISTS (SELECT 1 FROM t_common c WHERE c.asm IS NOT DISTINCT FROM u.asm
-                            AND c.region IS NOT DISTINCT FROM u.region AND c.patient_name = u.patient_name)),
-t_repeated AS (SELECT asm, region, patient_name FROM ord WHERE patient_name IS NOT NULL GROUP BY ALL HAVING count(*) > 1),
-t_dup AS (SELECT DISTINCT o.asm, o.region, o.patient_name, o.test_ordered, o.amount FROM ord o
-          WHERE EXISTS (SELECT 1 FROM t_repeated g WHERE g.asm IS NOT DISTINCT FROM o.asm
-                        AND g.region IS NOT DISTINCT FROM o.region AND g.patient_name = o.patient_name)),
-t_canc AS (SELECT DISTINCT asm, region, patient_name, amount FROM ord WHERE patient_name IN (SELECT patient_name FROM cancelled_patients)),
+t_lines AS (SELECT 0 AS late, asm, region, patient_name, test_ordered, amount FROM ord
+            UNION ALL SELECT 1, asm, region, patient_name, test_ordered, amount FROM acc),
+t_matched AS (SELECT * FROM t_lines WHERE patient_name IN (SELECT patient_name FROM common)
+              QUALIFY row_number() OVER (PARTITION BY patient_name, test_ordered, amount {_FIRST}),
+t_dup AS (SELECT * FROM t_lines WHERE late = 0 AND patient_name IN (SELECT patient_name FROM dup_ord)
+          QUALIFY row_number() OVER (PARTITION BY patient_name, test_ordered, amount {_FIRST}),
+t_canc AS (SELECT * FROM t_lines WHERE late = 0 AND patient_name IN (SELECT patient_name FROM cancelled_patients)
+           QUALIFY row_number() OVER (PARTITION BY patient_name, amount {_FIRST}),
 territories AS (SELECT asm, region FROM acc UNION SELECT asm, region FROM ord),
 t_sum AS (SELECT t.asm, t.region,
     CAST((SELECT coalesce(sum(amount), 0) FROM acc x WHERE {_SAME_TERRITORY}) AS DECIMAL(28,2)) AS accessioned_total,

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
+from labrev.operators.totals import SUMMARY_COLUMNS
 from labrev.plans import jobs
 from tests.conftest import data_dir
 
@@ -27,6 +28,15 @@ def test_territory_lines_add_up_to_cohort_totals(spark):
     assert territory == totals.ordered_total
 
 
+def test_every_territory_column_adds_up_to_the_summary(spark):
+    folder = data_dir("sf0.01")
+    territories = jobs.territory_adjusted_revenue(spark, folder)
+    sums = territories.agg(*[F.sum(c).alias(c) for c in SUMMARY_COLUMNS]).collect()[0]
+    summary = jobs.adjusted_revenue_summary(spark, folder).collect()[0]
+    assert summary.matched_total > 0
+    assert sums.asDict() == summary.asDict()
+
+
 def test_approximate_patients_within_bounds(spark):
     folder = data_dir("sf0.01")
     approx = jobs.approx_patients_by_territory(spark, folder)
