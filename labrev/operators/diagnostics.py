@@ -319,13 +319,15 @@ def ordered_backlog_aging(ordered: DataFrame, period: ReportPeriod) -> DataFrame
 def accession_turnaround_by_site(accessioned: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Hours from order to accession per receiving lab for the Accessioned cohort.
 
-    Lines without an accession time are counted but have no turnaround; an
+    A line counts once, however many territories its physician's lookup rows give
+    it. Lines without an accession time are counted but have no turnaround; an
     accession stamped before the order time is counted as ``negative_lines``
     and kept in the quantiles, since it points at a clock or entry problem.
     Quantiles come from a bounded-memory sketch merged across partitions.
     """
     hours = (F.unix_timestamp("accession_ts") - F.unix_timestamp("order_ts")) / 3600.0
-    timed = accessioned.withColumn("_hours", F.when(F.col("accession_ts").isNotNull(), hours))
+    lines = accessioned.drop("asm", "region").distinct()
+    timed = lines.withColumn("_hours", F.when(F.col("accession_ts").isNotNull(), hours))
     quantiles = F.percentile_approx("_hours", [0.5, 0.9], accuracy)
     return (
         timed.groupBy("lab_site")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
+from labrev.operators import diagnostics
 from labrev.operators.totals import SUMMARY_COLUMNS
 from labrev.plans import jobs
 from tests.conftest import data_dir
@@ -55,7 +56,7 @@ def test_turnaround_quantiles_against_brute_force(spark):
     folder = data_dir("sf0.01")
     got = {r.lab_site: r for r in jobs.accession_turnaround_by_site(spark, folder).collect()}
     hours: dict = {}
-    for r in jobs.cohort_accessioned(spark, folder).select("lab_site", "order_ts", "accession_ts").collect():
+    for r in jobs.cohort_accessioned(spark, folder).drop("asm", "region").distinct().select("lab_site", "order_ts", "accession_ts").collect():
         hours.setdefault(r.lab_site, [])
         if r.accession_ts is not None:
             hours[r.lab_site].append((r.accession_ts - r.order_ts).total_seconds() / 3600.0)
@@ -69,3 +70,16 @@ def test_turnaround_quantiles_against_brute_force(spark):
             for q, est in ((0.5, row.median_hours), (0.9, row.p90_hours)):
                 rank = sum(v <= est for v in values)
                 assert abs(rank - q * len(values)) <= max(1, 0.01 * len(values)) + 1
+
+
+def test_turnaround_counts_a_line_with_two_territories_once(spark):
+    ordered = datetime(2025, 12, 3, 10)
+    rows = [
+        ("LX1", "Lab A", "Manager 1", "North", ordered, datetime(2025, 12, 3, 12)),
+        ("LX1", "Lab A", "Manager 2", "South", ordered, datetime(2025, 12, 3, 12)),
+        ("LX2", "Lab A", None, None, ordered, datetime(2025, 12, 3, 9)),
+        ("LX3", "Lab A", "Manager 1", "North", ordered, None),
+    ]
+    lines = spark.createDataFrame(rows, "order_number string, lab_site string, asm string, region string, order_ts timestamp, accession_ts timestamp")
+    found = diagnostics.accession_turnaround_by_site(lines).collect()
+    assert [tuple(r) for r in found] == [("Lab A", 3, 2, 1, -1.0, 2.0, 0.5)]
