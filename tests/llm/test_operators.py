@@ -77,19 +77,39 @@ def test_personal_data_is_found_and_redacted(spark):
     assert clean[0] == "<email> or <ip>" and clean[2] == "<phone> 😀" and clean[3] is None and clean[4] == rows[4]
 
 
-def test_near_copies_equal_brute_force(spark):
-    words = PASSAGE.split()
-    rows = [PASSAGE, PASSAGE.upper(), " ".join(words[:50]), " ".join([*words[:20], "new", *words[20:]]), "one two", "One  two", None, " ", " ".join(words[::-1])]
+def near_copies_by_brute_force(rows):
     sets = []
     for r in rows:
         w = (r or "").lower().split()
         sets.append({tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set())
     linked = lambda a, b: a and b and 100 * len(a & b) >= 75 * len(a | b)
+    near_to = [[j for j in range(len(rows)) if i == j or linked(sets[i], sets[j])] for i in range(len(rows))]
     group = list(range(len(rows)))
     for _ in rows:
-        group = [min(group[j] for j in range(len(rows)) if i == j or linked(sets[i], sets[j])) for i in range(len(rows))]
+        group = [min(group[j] for j in near_to[i]) for i in range(len(rows))]
+    return {i: (len(s), group[i]) for i, s in enumerate(sets)}
+
+
+def test_near_copies_equal_brute_force(spark):
+    words = PASSAGE.split()
+    rows = [PASSAGE, PASSAGE.upper(), " ".join(words[:50]), " ".join([*words[:20], "new", *words[20:]]), "one two", "One  two", None, " ", " ".join(words[::-1])]
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near.group_near_copies(texts(spark, *rows)).collect()}
+    assert found == near_copies_by_brute_force(rows)
+
+
+def test_many_edited_copies_meet_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near, "_BLOCK", 8)
+    random = np.random.default_rng(3)
+    rows = []
+    for i in range(70):
+        words = PASSAGE.split()
+        for at in random.choice(len(words), i % 7, replace=False):
+            words[at] = f"new{random.integers(5)}"
+        rows.append(" ".join(words))
+    expected = near_copies_by_brute_force(rows)
+    assert 2 < len({group for _, group in expected.values()}) < 60
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in near.group_near_copies(texts(spark, *rows)).collect()}
-    assert found == {i: (len(s), group[i]) for i, s in enumerate(sets)}
+    assert found == expected
 
 
 def test_components_of_a_chain(spark):
