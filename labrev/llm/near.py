@@ -4,8 +4,9 @@ The shingles of a text fall into segments of a hashed universe whose number grow
 with the size band of the set. Two sets that are alike differ in so few shingles
 that, of each one's cheapest segments, at least one holds the same shingles in
 both. Only texts that share such a segment meet, and then their whole sets are
-compared, after short profiles have ruled out most pairs. The cheapest segments are those with the rarest shingles, by counts
-over all texts, so common passages hardly ever bring texts together.
+compared, after short profiles have ruled out most pairs. The cheapest segments
+are those with the rarest shingles, by counts over all texts, so common passages
+hardly ever bring texts together.
 """
 
 from __future__ import annotations
