@@ -16,6 +16,8 @@ from labrev.session import stage_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without any language: those that are null or have no letter."""
     model = langid.fit(docs.where(~F.coalesce(langid.held_out(F.col("doc_id")), F.lit(False))))
+    if not model.languages:  # without labels no language can be told, but letters can
+        return docs.where(langid.has_letter(F.col("text")))
     return langid.predict(docs, model).where(F.col("lang_pred") != langid.UNKNOWN).select(*docs.columns)
 
 

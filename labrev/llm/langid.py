@@ -130,6 +130,16 @@ def predict(df: DataFrame, model: Model, text: str = "text") -> DataFrame:
     return made.withColumns({c: F.col(f"_best.{c}") for c in ("lang_pred", "score")}).drop("_best")
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter, and so a language; false if it is null."""
+
+    @F.arrow_udf("boolean")
+    def found(texts: pa.Array) -> pa.Array:
+        return pa.array([any(map(str.isalpha, t.as_py() or "")) for t in texts], pa.bool_())
+
+    return found(text)
+
+
 def held_out(doc_id: Column) -> Column:
     """A fixed quarter of the ids, never learned from."""
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(4)) == 2
