@@ -21,16 +21,31 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return langid.predict(docs, model).where(F.col("lang_pred") != langid.UNKNOWN).select(*docs.columns)
 
 
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row in ``_row``, as ids may be missing or repeated.
+
+    They are stored, so that a row has the same number each time it is read.
+    """
+    return stage_table(spark, docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = near.group_near_copies(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Keep the document with the smallest id of each group of near copies.
+
+    Of repeated rows one stays. A document without id stays if no copy has one.
+    """
+    rows = _numbered(spark, docs)
+    groups = near.group_near_copies(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first)
+    return rows.join(kept.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = decontaminate.find_overlap(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti")
+    rows = _numbered(spark, docs)
+    found = decontaminate.find_overlap(rows.select(F.col("_row").alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return rows.join(found.where("n_hit > 0").select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
