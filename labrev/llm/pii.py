@@ -24,6 +24,7 @@ class Kind:
     """A kind of personal data: what proposes it, what it scores, and what speaks for it nearby.
 
     ``needs`` is a text that every match holds, so that texts without it skip the pattern.
+    A pattern that looks ahead only passes over ``passes`` code points, and group 1 is what it proposes.
     """
 
     name: str
@@ -31,6 +32,7 @@ class Kind:
     score: float
     context: str
     needs: str = ""
+    passes: int = 0
 
 
 # The patterns match as their plain forms do, but never retry inside a run of
@@ -44,7 +46,12 @@ KINDS = (
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", 0.7, "ip|host|server|address", "."),
     Kind("card", r"[0-9](?:[\x20-]?+[0-9])++", 0.8, "card|visa|credit|payment"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 0.7, "phone|tel|call|mobile|fax", "+"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])", 0.8, "iban|account|bank"),
+    # What follows a number may look like more of it, and what precedes it like its start.
+    Kind(
+        "iban",
+        r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30})(?![A-Za-z0-9]))[A-Z]{2}",
+        0.8, "iban|account|bank", passes=2,
+    ),
     # Without a country prefix, only a context word lifts a number over the threshold.
     Kind("local_phone", r"(?<![0-9+][\x20(.-]|[0-9+])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])", 0.3, "phone|tel|call|mobile|fax"),
 )
@@ -63,6 +70,18 @@ def _mod97(iban: Column) -> Column:
     return F.aggregate(digits, F.lit(0), lambda r, d: (r * F.when(d > 9, 100).otherwise(10) + d) % 97)
 
 
+def _account(match: Column) -> Column:
+    """The longest valid account number that ``match`` starts with and that ends at a blank or its end, or null."""
+    words = F.split(match, " ")
+    starts = F.transform(F.sequence(F.array_size(words), F.lit(1), F.lit(-1)), lambda n: F.array_join(F.slice(words, 1, n), " "))
+
+    def valid(start: Column) -> Column:
+        plain = F.regexp_replace(start, " ", "")
+        return F.length(plain).between(15, 34) & (_mod97(plain) == 1)
+
+    return F.get(F.filter(starts, valid), F.lit(0))
+
+
 def _valid(kind: str, match: Column) -> Column:
     digits = F.regexp_replace(match, "[^0-9]", "")
     if kind == "ip":
@@ -71,9 +90,6 @@ def _valid(kind: str, match: Column) -> Column:
         return F.length(digits).between(12, 19) & F.call_function("luhn_check", digits)
     if kind == "phone":
         return F.length(digits).between(9, 15)
-    if kind == "iban":
-        plain = F.regexp_replace(match, " ", "")
-        return F.length(plain).between(15, 34) & (_mod97(plain) == 1)
     return F.lit(True)
 
 
@@ -86,14 +102,15 @@ def _spans(text: Column, kind: Kind) -> Column:
     order = F.lit([k.name for k in KINDS].index(kind.name))
     found = F.zip_with(
         F.split(text, kind.pattern, -1),
-        F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)),
-        lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")),
+        F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1 if kind.passes else 0)),
+        lambda gap, hit: F.struct(gap.alias("gap"), (_account(hit) if kind.name == "iban" else hit).alias("hit")),
     )
     none = F.array().cast(_SPANS)
 
     def step(state: Column, x: Column) -> Column:
         start = state["pos"] + F.length(x["gap"])
         end = start + F.length(x["hit"])
+        passed = start + kind.passes if kind.passes else F.coalesce(end, start)
         near = F.lower(F.right(x["gap"], F.lit(CONTEXT_CHARS))).rlike(rf"\b(?:{kind.context})\b")
         score = F.lit(kind.score) + F.when(near, 0.3).otherwise(0.0)
         span = F.struct(
@@ -102,8 +119,10 @@ def _spans(text: Column, kind: Kind) -> Column:
         )
         # The last gap has no match behind it.
         keep = x["hit"].isNotNull() & _valid(kind.name, x["hit"]) & (score >= MIN_SCORE)
+        if kind.passes:  # the next search may have started inside the last span
+            keep &= start >= F.coalesce(F.try_element_at(state["spans"], F.lit(-1))["end"], F.lit(0))
         return F.struct(
-            F.coalesce(end, start).cast("int").alias("pos"),
+            passed.cast("int").alias("pos"),
             F.when(keep, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).cast(_SPANS).alias("spans"),
         )
 

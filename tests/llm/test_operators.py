@@ -77,6 +77,20 @@ def test_personal_data_is_found_and_redacted(spark):
     assert clean[0] == "<email> or <ip>" and clean[2] == "<phone> 😀" and clean[3] is None and clean[4] == rows[4]
 
 
+def test_bank_accounts_end_where_their_number_does(spark):
+    # Made up: the example numbers of the IBAN standard's documentation, among other capitals.
+    german, british, norwegian = "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"
+    rows = {
+        f"{german} BIC COBADEFF": [german], f"{german} EUR": [german], f"to {german} I paid": [german], f"😀 {british} EUR 20, {german}": [british, german],
+        f"{norwegian} {norwegian} {british}": [norwegian, norwegian, british], f"REF AB12 {british}": [british], f"{german}": [german],
+        "DE89370400440532013001 EUR": [], f"{german}X": [], "AB12": [],
+    }
+    found = pii.find_pii(texts(spark, *rows)).collect()
+    assert {r.text: [r.text[s.start : s.end] for s in r.pii if s.kind == "iban"] for r in found} == rows
+    clean = {r.doc_id: r.text for r in pii.redact(pii.find_pii(texts(spark, *rows))).collect()}
+    assert clean[0] == "<iban> BIC COBADEFF" and clean[3] == "😀 <iban> EUR 20, <iban>"
+
+
 def near_copies_by_brute_force(rows):
     sets = []
     for r in rows:
