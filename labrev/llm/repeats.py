@@ -7,6 +7,9 @@ The others go, in groups with the same gram, to an index of their own: a run-len
 compressed Burrows-Wheeler transform that keeps the length of the match with the
 neighbouring suffix at the ends of runs only. All other match lengths stream from
 these, as each is one less than that of the byte before.
+
+A gram in very many differing snippets, such as that of a footer, would make too
+large an index. Its snippets are split further: equal windows meet by their hash.
 """
 
 from __future__ import annotations
@@ -30,6 +33,10 @@ _INVERSE = np.uint64(pow(int(_ODD), -1, 1 << 64))
 _SEPARATOR = 0xFF
 #: Snippets, and bytes of index text, for one task, about.
 _BUCKET_SNIPPETS, _BUCKET_BYTES = 1 << 20, 4 << 20
+#: Snippets of one gram with more bytes than this are compared window by window.
+_GRAM_BYTES = 4 << 20
+#: Windows in one batch, and in one list of a text's repeated windows.
+_BATCH_WINDOWS = 1 << 16
 
 _SNIPPETS = "bucket int, gram binary, digest binary, row binary, start binary, windows binary, inner binary"
 _FOUND = "row long, start long, windows long, gram long, state int"
@@ -195,6 +202,61 @@ def _look_up(bucket: pa.Table) -> pa.Table:
     return pa.table({"row": bucket["row"].to_numpy()[own[a]], "start": start, "end": start + hit[b] - hit[a] + LENGTH})
 
 
+def _snippet_texts(texts: DataFrame, asked: DataFrame, buckets: int) -> DataFrame:
+    """(row, start, state, bucket, snippet) for each of the snippets asked for."""
+    wanted = asked.groupBy("row").agg(F.collect_list(F.struct("start", "windows", "gram", "state")).alias("s"))
+    return (
+        texts.select("row", F.encode("text", "UTF-8").alias("bytes")).join(wanted, "row")
+        .select("row", "bytes", F.explode("s").alias("s"))
+        .select("row", "s.start", "s.state", F.pmod(F.xxhash64("s.gram"), F.lit(buckets)).alias("bucket"),
+                F.substring("bytes", F.col("s.start").cast("int") + 1, (F.col("s.windows") + LENGTH - 1).cast("int")).alias("snippet"))
+    )
+
+
+def window_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of each string of LENGTH bytes in ``data``."""
+    power, inverse = _powers(_ODD, len(data)), _powers(_INVERSE, len(data))
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data + np.uint64(1)) * power, out=total[1:])
+    return mix((total[LENGTH:] - total[:-LENGTH]) * inverse[: len(data) - LENGTH + 1])
+
+
+def _repeated_windows(snippets: DataFrame) -> DataFrame:
+    """(row, start, end) of the repeated bytes of open snippets, however many share a gram.
+
+    Windows are counted before they are dealt out, so a frequent one is a row for each task.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in slices(batch.column("snippet"), 1 << 20):
+                part = batch.slice(a, b - a)
+                data, at = utf8(part.column("snippet"))
+                count = np.diff(at) - LENGTH + 1
+                own = np.repeat(np.arange(b - a), count)
+                offset = np.arange(len(own)) - np.repeat(np.cumsum(count) - count, count)
+                window = window_hashes(data)[at[own] + offset].view(np.int64)
+                row, start, state = (part.column(c).to_numpy()[own] for c in ("row", "start", "state"))
+                made = pa.RecordBatch.from_pydict({"window": window, "row": row, "start": start + offset, "open": state == OPEN})
+                yield from (made.slice(i, _BATCH_WINDOWS) for i in range(0, len(made), _BATCH_WINDOWS))
+
+    windows = snippets.select("row", "start", "state", "snippet").mapInArrow(read, "window long, row long, start long, open boolean")
+    again = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
+    part = F.floor(F.col("start") / _BATCH_WINDOWS)  # so that very long snippets are not gathered in one row
+    hits = windows.where("open").join(again, "window").groupBy("row", part.alias("part")).agg(F.sort_array(F.collect_list("start")).alias("starts"))
+
+    @F.arrow_udf("array<struct<start:bigint,end:bigint>>")
+    def runs(starts: pa.Array) -> pa.Array:
+        found = []
+        for s in starts:
+            at = np.asarray(s.values)
+            edges = np.concatenate([[0], np.flatnonzero(np.diff(at) > 1) + 1, [len(at)]])
+            found.append([{"start": a, "end": b + LENGTH} for a, b in zip(at[edges[:-1]].tolist(), at[edges[1:] - 1].tolist(), strict=True)])
+        return pa.array(found, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
+
+    return hits.select("row", F.explode(runs("starts")).alias("s")).select("row", "s.start", "s.end")
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) for each row of ``docs`` (doc_id, text; others are ignored).
 
@@ -211,15 +273,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     found = stage_table(spark, snippets.groupBy("bucket").applyInArrow(_sort_out, _FOUND), "repeated-snippets")
     asked = found.where(F.col("state") != WHOLE)
     size = asked.agg(F.sum(F.col("windows") + LENGTH)).first()[0] or 0
-    wanted = asked.groupBy("row").agg(F.collect_list(F.struct("start", "windows", "gram", "state")).alias("s"))
     buckets = max(16, size // _BUCKET_BYTES)
-    read = (
-        texts.select("row", F.encode("text", "UTF-8").alias("bytes")).join(wanted, "row")
-        .select("row", "bytes", F.explode("s").alias("s"))
-        .select("row", "s.start", "s.state", F.pmod(F.xxhash64("s.gram"), F.lit(buckets)).alias("bucket"),
-                F.substring("bytes", F.col("s.start").cast("int") + 1, (F.col("s.windows") + LENGTH - 1).cast("int")).alias("snippet"))
-    )
-    partly = read.groupBy("bucket").applyInArrow(_look_up, "row long, start long, end long")
+    partly = _snippet_texts(texts, asked, buckets).groupBy("bucket").applyInArrow(_look_up, "row long, start long, end long")
+    sizes = asked.groupBy("gram").agg(F.sum(F.col("windows") + LENGTH).alias("size"))
+    common = stage_table(spark, sizes.where(F.col("size") > _GRAM_BYTES).select("gram"), "common-grams")
+    if not common.isEmpty():
+        # There are few: one for each _GRAM_BYTES at most.
+        read = lambda how: _snippet_texts(texts, asked.join(F.broadcast(common), "gram", how), buckets)
+        many = _repeated_windows(stage_table(spark, read("left_semi"), "common-snippets"))
+        partly = read("left_anti").groupBy("bucket").applyInArrow(_look_up, "row long, start long, end long").union(many)
     whole = found.where(F.col("state") == WHOLE).select("row", "start", (F.col("start") + F.col("windows") + LENGTH - 1).alias("end"))
     spans = whole.union(partly).groupBy("row").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
 

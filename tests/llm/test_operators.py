@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -30,16 +31,41 @@ def texts(spark, *rows):
     return spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
 
 
-def test_repeats_equal_brute_force(spark):
-    rows = [PASSAGE, "x" * 700, "q " + PASSAGE[:260], None, "", PASSAGE[:199], PASSAGE[:230] + "é" * 150 + PASSAGE[100:], "ab" * 250]
+def without_repeats_by_brute_force(rows):
     data = [(r or "").encode() for r in rows]
     seen = Counter(d[i : i + 200] for d in data for i in range(len(d) - 199))
     expected = {}
     for n, d in enumerate(data):
         hit = {j for i in range(len(d) - 199) if seen[d[i : i + 200]] > 1 for j in range(i, i + 200)}
         expected[n] = bytes(b for i, b in enumerate(d) if i not in hit)
+    return expected
+
+
+def test_repeats_equal_brute_force(spark):
+    rows = [PASSAGE, "x" * 700, "q " + PASSAGE[:260], None, "", PASSAGE[:199], PASSAGE[:230] + "é" * 150 + PASSAGE[100:], "ab" * 250]
+    found = repeats.remove_repeats(texts(spark, *rows)).collect()
+    assert {r.doc_id: bytes(r.kept) for r in found} == without_repeats_by_brute_force(rows)
+
+
+def test_snippets_around_a_common_footer_do_not_meet_in_one_task(spark, monkeypatch):
+    # Made up: a footer between other words in each text, of which some share more than the footer.
+    random = np.random.default_rng(5)
+    words = lambda n: " ".join(f"{w:x}" for w in random.integers(1 << 30, size=n))
+    footer, before = words(16), words(12)
+    rows = [f"{words(30)} {footer} {words(30)}" for _ in range(150)]
+    rows += [f"{words(9)} {before[i:]} {footer} {words(20)}" for i in range(0, 60, 6)] + [rows[0], "x" * 900, f"{PASSAGE} a", f"b {PASSAGE}"]
+    look_up = repeats._look_up
+
+    def limited(bucket: pa.Table) -> pa.Table:
+        assert len(bucket) < 100
+        return look_up(bucket)
+
+    monkeypatch.setattr(repeats, "_look_up", limited)
+    monkeypatch.setattr(repeats, "_GRAM_BYTES", 800, raising=False)
     found = repeats.remove_repeats(texts(spark, *rows)).collect()
+    expected = without_repeats_by_brute_force(rows)
     assert {r.doc_id: bytes(r.kept) for r in found} == expected
+    assert 0 < sum(len(expected[i]) < len(rows[i]) for i in range(150, 160))
 
 
 def test_repeats_of_an_empty_table(spark):
