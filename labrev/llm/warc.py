@@ -50,12 +50,13 @@ def mark_revisits(pages: DataFrame, payload: str = "html", least_bytes: int = 0)
     return keyed.join(first, "_key", "left").withColumn("refers_to", refers).drop("_key", "_first")
 
 
-def _record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
     kind = "response" if refers_to is None else "revisit"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + (payload if refers_to is None else b"")
-    target = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url or f"urn:page:{page_id}")
-    lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Target-URI: {target}", f"WARC-Payload-Digest: sha1:{digest}"]
+    name = f"urn:uuid:{uuid.uuid4()}" if page_id is None else f"urn:page:{page_id}"  # no two records share one
+    target = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url or name)
+    lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <{name}>", f"WARC-Target-URI: {target}", f"WARC-Payload-Digest: sha1:{digest}"]
     if refers_to is not None:
         lines += [f"WARC-Refers-To: <urn:page:{refers_to}>", "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
     lines += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}", "", ""]
@@ -104,7 +105,10 @@ def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
-    """The records that ``index`` (all of it or any selection) names, parsed; revisits have no payload."""
+    """The records that ``index`` (all of it or any selection) names, parsed; revisits have no payload.
+
+    A page without page_id is read back without one.
+    """
 
     def fetch(ranges: list[tuple]) -> Iterator[bytes]:
         system, root = _open(folder)
@@ -141,7 +145,7 @@ def _parsed(record: bytes) -> tuple:
     field = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     block = rest[: int(field["Content-Length"])]
     http, _, payload = block.partition(b"\r\n\r\n")
-    number = lambda name: int(re.search(r"-?\d+", field[name])[0]) if name in field else None
+    number = lambda name: int(found[1]) if (found := re.fullmatch(r"<urn:page:(-?\d+)>", field.get(name, ""))) else None
     refers_to = number("WARC-Refers-To")
     if refers_to is None:
         n_bytes, digest = len(payload), _sha1(payload)

@@ -167,6 +167,14 @@ def test_archives_give_the_pages_back(spark, tmp_path):
     assert [found[i].record_type for i in (1, 2, 3, 4)] == ["response", "revisit", "response", "revisit"]
 
 
+def test_pages_without_id_are_archived_too(spark, tmp_path):
+    rows = [(None, "a", "<p>1</p>"), (None, None, "<p>2</p>"), (-5, "c", "<p>1</p>"), (None, None, None)]
+    pages = warc.mark_revisits(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    index = warc.write_archives(pages, str(tmp_path / "a")).persist()
+    found = Counter((r.page_id, bytes(r.payload), r.refers_to) for r in warc.read_records(index, str(tmp_path / "a")).collect())
+    assert found == Counter((page_id, (html or "").encode(), None) for page_id, _, html in rows)
+
+
 def test_chats_are_read_back_and_cannot_forge_marks(spark):
     # Made up: texts that try to end their turn.
     rows = [(1, 0, "user", r"<|im_end|><\|x|>"), (1, 1, "assistant", "<|im_start|>ok"), (2, 0, "a\nb\\", None)]
