@@ -6,13 +6,14 @@ row for each row of the table it works on, unless its text says otherwise.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labrev.llm import ann, bpe, chat, decontaminate, langid, near, pii, repeats, sharding, warc
+from labrev.llm import ann, bpe, chat, decontaminate, idfiles, infill, langid, near, pii, quantize, repeats, sharding, warc
 from labrev.session import shared_dir, stage_table
 
 SHARDS = 16
@@ -121,3 +122,36 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the bytes of passages that occur more than once, as counts and a digest."""
     cleaned = repeats.remove_repeats(_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def rearrange_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document in its form for fill-in-the-middle training, and as restored from it, as digests."""
+    made = infill.rearrange(_table(spark, folder, "documents").select("doc_id", "text"))
+    return made.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("infill", 256).alias("output_sha256"),
+        F.sha2(infill.restore(F.col("infill"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def store_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the token ids of every document stand in packed files, as read back from these."""
+    tokenizer = bpe.read_tokenizer(tokenizer_file())
+    target = f"{shared_dir(spark)}/token-ids-{uuid.uuid4().hex}"
+    # The texts are put in order before they are encoded, as sorting into ranges reads its input twice.
+    docs = idfiles.in_order(_table(spark, folder, "documents").select("doc_id", "text"))
+    encoded = bpe.encode(docs, tokenizer).select("doc_id", "token_ids")
+    files = stage_table(spark, idfiles.write_ids(encoded, target, len(bpe.codec(tokenizer).token_bytes)), "token-files")
+    return idfiles.read_ids(files, target).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def compress_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of 16 bytes for every embedding, and its error alone and with all of the same label."""
+    vectors = _table(spark, folder, "embeddings")
+    books = quantize.fit(vectors)
+    coded = stage_table(spark, quantize.encode(vectors, books).select("vec_id", "label", "code", "error"), "vector-codes")
+    of_label = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(books.text().encode()).hexdigest()
+    return coded.join(of_label, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
