@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -131,10 +131,20 @@ def in_order(docs: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     return numbered.repartitionByRange(doc_id, "_row").sortWithinPartitions(doc_id, "_row").drop("_row")
 
 
-def write_ids(docs: DataFrame, folder: str, vocabulary: int, end: int | None = 0, doc_id: str = "doc_id", ids: str = "token_ids") -> DataFrame:
+def write_ids(
+    docs: DataFrame,
+    folder: str,
+    vocabulary: int,
+    end: int | None = 0,
+    doc_id: str = "doc_id",
+    ids: str = "token_ids",
+    encode: Callable[[pa.Array], pa.Array] | None = None,
+) -> DataFrame:
     """Write each row's packed 32-bit ids, in the order of the partitions; return a row for each file.
 
-    ``end`` is added to each document unless it is None; null ids are none. Each
+    With ``encode`` the column ``ids`` holds what that function turns into packed ids,
+    such as texts, within the task that writes them. ``end`` is added to each document
+    unless it is None; null ids are none. Each
     partition writes files of its own, so a task that is run again leaves files that no
     row names. Store the result before reading from it: each evaluation writes anew.
     An empty table has no files.
@@ -151,7 +161,7 @@ def write_ids(docs: DataFrame, folder: str, vocabulary: int, end: int | None = 0
 
         for batch in batches:
             for a, b in slices(batch.column(1)):
-                data, at = utf8(batch.column(1)[a:b])
+                data, at = utf8(encode(batch.column(1)[a:b]) if encode else batch.column(1)[a:b])
                 own, ends = np.frombuffer(data.tobytes(), _ID), at[1:] // _ID.itemsize
                 if end is not None:
                     own, ends = np.insert(own, ends, end), ends + np.arange(1, b - a + 1)

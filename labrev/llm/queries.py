@@ -10,6 +10,7 @@ import hashlib
 import os
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,10 +139,15 @@ def store_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Where the token ids of every document stand in packed files, as read back from these."""
     tokenizer = bpe.read_tokenizer(tokenizer_file())
     target = f"{shared_dir(spark)}/token-ids-{uuid.uuid4().hex}"
+
+    def encode(texts: pa.Array) -> pa.Array:
+        own = bpe.codec(tokenizer)
+        return pa.array([own.encode(t.as_py() or "").tobytes() for t in texts], pa.binary())
+
     # The texts are put in order before they are encoded, as sorting into ranges reads its input twice.
     docs = idfiles.in_order(_table(spark, folder, "documents").select("doc_id", "text"))
-    encoded = bpe.encode(docs, tokenizer).select("doc_id", "token_ids")
-    files = stage_table(spark, idfiles.write_ids(encoded, target, len(bpe.codec(tokenizer).token_bytes)), "token-files")
+    vocabulary = len(bpe.codec(tokenizer).token_bytes)
+    files = stage_table(spark, idfiles.write_ids(docs, target, vocabulary, ids="text", encode=encode), "token-files")
     return idfiles.read_ids(files, target).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
