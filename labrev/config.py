@@ -16,6 +16,10 @@ NA_TOKENS = (
     "nan", "null",
 )
 
+# How the dump writes dates, for the session setting below; a time may follow.
+DATE_LAYOUTS = ("d-M-yyyy", "d/M/yyyy", "yyyy-MM-dd")
+DATE_LAYOUTS_SETTING = "spark.labrev.dateLayouts"
+
 # The dump columns the report reads; any other column passes through.
 REQUIRED_DUMP_COLUMNS = (
     "order_number", "patient_name", "physician_name", "facility", "country",

@@ -1,6 +1,6 @@
 """Column expressions built only from Spark built-ins, so they stay in the JVM."""
 
-from labrev.functions.dates import format_report_date, parse_day_first
+from labrev.functions.dates import format_report_date, parse_timestamp
 from labrev.functions.money import parse_amount, rupees_text, total
 from labrev.functions.text import (
     clean_label,
@@ -18,7 +18,7 @@ __all__ = [
     "in_list",
     "null_missing_tokens",
     "parse_amount",
-    "parse_day_first",
+    "parse_timestamp",
     "rupees_text",
     "strip_whitespace",
     "title_case",

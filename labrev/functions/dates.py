@@ -1,63 +1,54 @@
-"""Day-first timestamp parsing and report date text."""
+"""Timestamps from text in configured date layouts, and report date text."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# The accepted layouts: d-M-yyyy, d/M/yyyy or yyyy-MM-dd, alone or followed by
-# one space and H:mm or H:mm:ss on a 24-hour clock.
-_TIME = r"(?: (?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d)?)?"
-_DAY_FIRST_LAYOUT = r"^(?:\d{1,2}-\d{1,2}-\d{4}|\d{1,2}/\d{1,2}/\d{4}|\d{4}-\d{2}-\d{2})" + _TIME + r"\z"
+from labrev.config import DATE_LAYOUTS, DATE_LAYOUTS_SETTING
+
+# A date may be followed by one space and H:mm or H:mm:ss on a 24-hour clock.
+_TIME = r"( (?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d)?)?"
+_DIGITS = {"d": r"(\d{1,2})", "dd": r"(\d{2})", "M": r"(\d{1,2})", "MM": r"(\d{2})", "yyyy": r"(\d{4})"}
 
 REPORT_DATE_FORMAT = "dd-MMM-yyyy"
 
 
-def time_parts(c: Column) -> Column:
-    """The numbers of a time text that fits an accepted layout, else null.
+def layout_pattern(layouts: Sequence[str]) -> tuple[str, str]:
+    """A regular expression for texts in any of the layouts, and what puts them in the order year, month, day.
 
-    Separators are mapped to one character so that the split takes Java's
-    single-character fast path instead of a regular expression.
+    A layout holds ``d`` or ``dd``, ``M`` or ``MM`` and ``yyyy`` once each, with any
+    other characters between them. Where several fit a text, the first one listed holds.
     """
-    return F.when(c.rlike(_DAY_FIRST_LAYOUT), F.split(F.translate(c, "/ :", "---"), "-"))
-
-
-def timestamp_from_parts(parts: Column) -> Column:
-    """TIMESTAMP_NTZ from :func:`time_parts`; an impossible date such as 31-02-2025 gives null."""
-
-    def part(i: int) -> Column:
-        return F.element_at(parts, i).try_cast("int")
+    choices, groups, n = [], {"y": "", "M": "", "d": ""}, 0
+    for layout in layouts:
+        parts = re.findall(r"d+|M+|y+|[^dMy]+", layout)
+        numbers = [p for p in parts if p[0] in groups]
+        if sorted(p[0] for p in numbers) != ["M", "d", "y"] or not set(numbers) <= set(_DIGITS):
+            raise ValueError(f"a date layout needs d or dd, M or MM, and yyyy, got {layout!r}")
+        for p in numbers:
+            n += 1
+            groups[p[0]] += f"${n}"
+        choices.append("".join(_DIGITS.get(p) or re.escape(p) for p in parts))
+    return f"^(?:{'|'.join(choices)}){_TIME}\\z", f"{groups['y']}-{groups['M']}-{groups['d']}${n + 1}"
 
-    def part_or_zero(i: int) -> Column:
-        return F.coalesce(F.try_element_at(parts, F.lit(i)).try_cast("int"), F.lit(0))
 
-    year_first = F.length(F.element_at(parts, 1)) == 4
-    year = F.when(year_first, part(1)).otherwise(part(3))
-    day = F.when(year_first, part(3)).otherwise(part(1))
-    return F.try_make_timestamp_ntz(year, part(2), day, part_or_zero(4), part_or_zero(5), part_or_zero(6))
-
-
-def parse_day_first(c: Column) -> Column:
-    """Parse a day-first time text into TIMESTAMP_NTZ, null when it cannot be read.
-
-    Each value is checked against the accepted layouts on its own, so formats
-    may mix within a column; a missing time means midnight. This single-column
-    form suits a few distinct texts; :func:`with_parsed_times` is the fast form
-    for whole tables.
-    """
-    return timestamp_from_parts(time_parts(c))
+def date_layouts(spark: SparkSession) -> list[str]:
+    """The session's comma-separated layouts, so that a new one needs no code change."""
+    return spark.conf.get(DATE_LAYOUTS_SETTING, ",".join(DATE_LAYOUTS)).split(",")
 
 
-def with_parsed_times(df: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Add one parsed timestamp per ``{output: text column}``, as :func:`parse_day_first`.
+def parse_timestamp(c: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
+    """Parse a time text into TIMESTAMP_NTZ; null when no layout fits or there is no such date.
 
-    The numbers of each text are split out in one projection and combined in
-    the next, so each text is matched and split once per row.
+    Each value is read on its own, so layouts may mix within a column; a missing
+    time means midnight.
     """
-    helpers = {f"_parts_{out}": time_parts(F.col(src)) for out, src in columns.items()}
-    parsed = df.withColumns(helpers)
-    parsed = parsed.withColumns({out: timestamp_from_parts(F.col(f"_parts_{out}")) for out in columns})
-    return parsed.drop(*helpers)
+    pattern, in_order = layout_pattern(layouts)
+    return F.when(c.rlike(pattern), F.regexp_replace(c, pattern, in_order).try_cast("timestamp_ntz"))
 
 
 def format_report_date(c: Column) -> Column:

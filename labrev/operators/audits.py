@@ -13,10 +13,13 @@ matches a null key value.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labrev.config import ntz
+
 LINE = ("patient_name", "test_ordered", "amount")
 PAIR = ("patient_name", "amount")
 
@@ -82,31 +85,24 @@ def repeat_patients(this_month: DataFrame, previous_months: DataFrame) -> DataFr
     return semi_join_null_safe(pairs, names, ["patient_name"])
 
 
-def return_intervals(this_month: DataFrame, previous_months: DataFrame) -> DataFrame:
-    """Per returning patient: earlier and report-month line counts and the gap between them.
+def return_intervals(lines: DataFrame, month_start: datetime) -> DataFrame:
+    """Per patient and test ordered both earlier and in the report month: line counts and the days between.
 
-    ``gap_days`` is the number of calendar days from the patient's last earlier
-    order to their first order of the report month. A short gap next to an
-    earlier line of the same test points at a double booking rather than a
-    genuine repeat test. Each side is first reduced to one row per name (a
-    partial aggregate), so a name with very many lines adds one row to the
-    join. As in :func:`repeat_patients`, a null name matches a null name.
+    ``gap_days`` is the number of calendar days from the last earlier order to the
+    first order of the report month. A short gap points at a double booking rather
+    than a genuine repeat test. One grouped aggregate counts both sides, so a name
+    with very many lines adds one row to the shuffle from each task. Null names and tests are
+    values of their own.
     """
-    earlier = previous_months.groupBy("patient_name").agg(
-        F.count(F.lit(1)).alias("earlier_lines"), F.max("order_ts").alias("last_earlier_order")
-    )
-    current = this_month.groupBy(F.col("patient_name").alias("_r_patient_name")).agg(
-        F.count(F.lit(1)).alias("month_lines"), F.min("order_ts").alias("first_month_order")
-    )
-    joined = earlier.join(current, F.col("patient_name").eqNullSafe(F.col("_r_patient_name")), "inner")
-    return joined.select(
-        "patient_name",
-        "earlier_lines",
-        "last_earlier_order",
-        "month_lines",
-        "first_month_order",
-        F.datediff(F.to_date("first_month_order"), F.to_date("last_earlier_order")).alias("gap_days"),
+    earlier, ts = F.col("order_ts") < ntz(month_start), F.col("order_ts")
+    both = lines.groupBy("patient_name", "test_ordered").agg(
+        F.count_if(earlier).alias("earlier_lines"),
+        F.max(F.when(earlier, ts)).alias("last_earlier_order"),
+        F.count_if(~earlier).alias("month_lines"),
+        F.min(F.when(~earlier, ts)).alias("first_month_order"),
     )
+    gap = F.datediff(F.to_date("first_month_order"), F.to_date("last_earlier_order"))
+    return both.where((F.col("earlier_lines") > 0) & (F.col("month_lines") > 0)).withColumn("gap_days", gap)
 
 
 def repeat_in_cohort(cohort: DataFrame, repeat: DataFrame) -> DataFrame:

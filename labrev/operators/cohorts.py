@@ -15,12 +15,20 @@ from labrev.config import (
     ReportPeriod,
     ntz,
 )
+from labrev.functions.text import contains_service
+from labrev.operators.classify import payment_type
 
 
 # The columns that the cohorts, patient audits and totals read from the cleaned orders.
 AUDIT_COLUMNS = ("patient_name", "test_ordered", "amount", "status_clean", "order_ts", "accession_ts")
 
 
+def may_be_billable() -> Column:
+    """What a billable service line's own columns always meet, whatever the rule lists hold."""
+    free = F.coalesce(F.col("payment_status") == "FOC", F.lit(False))
+    return contains_service(F.col("sample_category")) & ~free & payment_type().isin(*BILLABLE_PAYMENT_TYPES)
+
+
 def is_billable_service() -> Column:
     """Clean business line Service and a billable payment type (B2B, B2C or Other)."""
     return (F.col("business_clean") == SERVICE) & F.col("payment_type").isin(*BILLABLE_PAYMENT_TYPES)

@@ -26,7 +26,7 @@ from labrev.config import (
     ReportPeriod,
     ntz,
 )
-from labrev.functions.dates import parse_day_first
+from labrev.functions.dates import date_layouts, parse_timestamp
 from labrev.functions.money import parse_amount, total
 from labrev.functions.text import contains_service, in_list, null_missing_tokens
 from labrev.operators.audits import semi_join_null_safe
@@ -75,7 +75,7 @@ def unparsed_order_dates(ingested: DataFrame) -> DataFrame:
         .groupBy("order_created_date")
         .agg(F.count(F.lit(1)).alias("dump_rows"))
     )
-    return counts.where(parse_day_first(F.col("order_created_date")).isNull())
+    return counts.where(parse_timestamp(F.col("order_created_date"), date_layouts(ingested.sparkSession)).isNull())
 
 
 def duplicate_dump_rows(ingested: DataFrame) -> DataFrame:

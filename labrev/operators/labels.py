@@ -6,20 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labrev.config import BUSINESS_LABELS
-from labrev.functions.dates import with_parsed_times
+from labrev.functions.dates import date_layouts, parse_timestamp
 from labrev.functions.text import clean_label, strip_whitespace, title_case
 
 
 def parse_order_dates(df: DataFrame) -> DataFrame:
     """Add order_ts, accession_ts and collection_ts, each null when its text is unreadable."""
-    return with_parsed_times(
-        df,
-        {
-            "order_ts": "order_created_date",
-            "accession_ts": "accession_timestamp",
-            "collection_ts": "collection_timestamp",
-        },
-    )
+    layouts = date_layouts(df.sparkSession)
+    texts = {"order_ts": "order_created_date", "accession_ts": "accession_timestamp", "collection_ts": "collection_timestamp"}
+    return df.withColumns({ts: parse_timestamp(F.col(text), layouts) for ts, text in texts.items()})
 
 
 def clean_status(c: Column) -> Column:

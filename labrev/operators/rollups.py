@@ -7,9 +7,9 @@ deduction counts in one territory. No loop over months or territories runs on th
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labrev.config import STATUS_ACCESSIONED, STATUS_ORDERED, ReportPeriod
@@ -24,48 +24,23 @@ def _keyed_summary(accessioned: DataFrame, ordered: DataFrame, cancelled_patient
     return totals.revenue_summary(accessioned, ordered, matched, cancelled, duplicates, keys)
 
 
-def monthly_adjusted_revenue(
-    enriched: DataFrame,
-    cancelled_patients: DataFrame,
-    cutoff_day: int = 9,
-    as_of_day: int = 15,
-    stage: Callable[[DataFrame], DataFrame] | None = None,
-    order_times: DataFrame | None = None,
-) -> DataFrame:
-    """The adjusted revenue summary of every month in the data, each with its own cutoff.
-
-    For month M the cutoff is 23:59:59 on ``cutoff_day`` of M and the run date is
-    ``as_of_day`` of M. A month's cohorts only hold lines ordered inside M up to
-    its cutoff, so each cleaned line belongs to at most one month: tagging lines
-    with their month and de-duplicating once gives every month's cleaned cohort
-    rows together. Months without cohort rows give zero totals. ``stage``, when
-    given, materialises those rows once, narrowed to the audit columns, before
-    the audits branch from them.
-    ``order_times`` (a table with ``order_ts`` per dump row) lists the months
-    without the lookup joins, since every dump row has at least one enriched row.
+def end_of_day(ts: Column, day: int) -> Column:
+    """23:59:59 on that day of each time's month; a shorter month ends on its last day."""
+    last = F.least(F.lit(day), F.dayofmonth(F.last_day(ts)))
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), last, F.lit(23), F.lit(59), F.lit(59))
+
+
+def monthly_adjusted_revenue(lines: DataFrame, months: DataFrame, cancelled_patients: DataFrame, as_of_day: int = 15) -> DataFrame:
+    """The adjusted revenue summary of every month, each with its own cutoff.
+
+    ``lines`` are the cleaned lines up to the cutoff of their month, with
+    ``report_month``: a month's cohorts only hold lines ordered inside it, so each
+    line belongs to one month. ``months`` lists all months; those without cohort
+    rows have zero totals. The run date is ``as_of_day`` of each month.
     """
-    if not 1 <= cutoff_day <= 31 or not 2 <= as_of_day <= 31:
-        raise ValueError("cutoff_day must be 1..31 and as_of_day 2..31")
-    ts = F.col("order_ts")
-    # A shorter month ends on its last day.
-    day = lambda n: F.least(F.lit(n), F.dayofmonth(F.last_day(ts)))
-    year, month = F.year(ts), F.month(ts)
-    cutoff = F.make_timestamp_ntz(year, month, day(cutoff_day), F.lit(23), F.lit(59), F.lit(59))
-    yesterday_end = F.make_timestamp_ntz(year, month, day(as_of_day - 1), F.lit(23), F.lit(59), F.lit(59))
-    report_month = F.trunc(ts, "month").alias("report_month")
-
-    month_source = order_times if order_times is not None else enriched
-    months = month_source.where(ts.isNotNull()).select(report_month).distinct()
-    in_scope = (
-        enriched.where(ts.isNotNull() & (ts <= cutoff) & cohorts.is_billable_service())
-        .withColumn("report_month", F.trunc(ts, "month"))
-        .distinct()
-    )
-    if stage is not None:
-        in_scope = stage(in_scope.select(*cohorts.AUDIT_COLUMNS, "report_month"))
-    status = F.col("status_clean")
-    accessioned = in_scope.where(status == STATUS_ACCESSIONED)
-    ordered = in_scope.where(status.isin(*STATUS_ORDERED) & (ts <= yesterday_end))
+    status, ts = F.col("status_clean"), F.col("order_ts")
+    accessioned = lines.where(status == STATUS_ACCESSIONED)
+    ordered = lines.where(status.isin(*STATUS_ORDERED) & (ts <= end_of_day(ts, as_of_day - 1)))
     summary = _keyed_summary(accessioned, ordered, cancelled_patients, ["report_month"])
     filled = [F.coalesce(F.col(c), F.lit(0)).cast(TOTAL_TYPE).alias(c) for c in totals.SUMMARY_COLUMNS]
     return months.join(summary, "report_month", "left").select("report_month", *filled)

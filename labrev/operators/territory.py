@@ -58,6 +58,24 @@ def fill_territory(df: DataFrame) -> DataFrame:
     ).drop("asm_fallback", "region_fallback")
 
 
+def join_each_territory(lines: DataFrame, creator_map: DataFrame, physician_map: DataFrame) -> DataFrame:
+    """Attach asm and region: a row for each different pair that a line can have.
+
+    The same rows as joining both lookups, filling and de-duplicating, if ``lines``
+    are distinct, but without comparing whole rows again. The pairs of a physician
+    are an array, which is at most as long as there are pairs of manager and region.
+    """
+    pair = F.struct("asm_fallback", "region_fallback")
+    pairs = physician_map.groupBy(F.col("physician_name").alias("_physician_key")).agg(F.collect_set(pair).alias("_pairs"))
+    placed = join_creator_territory(lines, creator_map).join(pairs, F.col("physician_name").eqNullSafe(F.col("_physician_key")), "left")
+    filled = F.transform(
+        F.coalesce("_pairs", F.array(F.struct(F.lit(None).cast("string").alias("asm_fallback"), F.lit(None).cast("string").alias("region_fallback")))),
+        lambda p: F.struct(F.coalesce("asm", p["asm_fallback"]).alias("asm"), F.coalesce("region", p["region_fallback"]).alias("region")),
+    )
+    each = placed.withColumn("_place", F.explode(F.array_distinct(filled)))
+    return each.withColumns({c: F.col(f"_place.{c}") for c in ("asm", "region")}).drop("_physician_key", "_pairs", "_place")
+
+
 def fill_sources(df: DataFrame) -> DataFrame:
     """For rows before filling: where asm and region will come from (creator, physician or none)."""
 

@@ -9,8 +9,9 @@ decides whether to show, write or count the result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from labrev.config import ReportPeriod
+from labrev.config import ReportPeriod, ntz
 from labrev.operators import audits, cohorts, diagnostics, rollups, sheets, totals
 from labrev.operators.classify import classify_business as _classify_business
 from labrev.operators.classify import classify_payment_type as _classify_payment_type
@@ -22,7 +23,8 @@ from labrev.operators.territory import join_creator_territory as _join_creator_t
 from labrev.operators.territory import join_physician_territory as _join_physician_territory
 from labrev.operators.territory import fill_sources as _fill_sources
 from labrev.operators.territory import physician_territory_map as _physician_territory_map
-from labrev.plans.pipeline import Audit, audit, enriched_orders as _enriched_orders
+from labrev.plans.pipeline import Audit, audit, cleaned_lines, service_lines
+from labrev.plans.pipeline import enriched_orders as _enriched_orders
 from labrev.sources.dump import ingest_order_dump as _ingest_order_dump
 from labrev.session import stage_table
 from labrev.sources.tables import ReportInputs
@@ -34,12 +36,9 @@ def _inputs(spark: SparkSession, data_dir: str) -> ReportInputs:
     return ReportInputs.from_dir(spark, data_dir)
 
 
-def _audit(
-    spark: SparkSession, data_dir: str, period: ReportPeriod, staged: bool = False, stage_all: bool = False
-) -> Audit:
-    """The report's audit; ``staged`` for jobs that branch into several audits, ``stage_all``
-    for those that also read earlier months."""
-    return audit(_inputs(spark, data_dir), period, staged, stage_all)
+def _audit(spark: SparkSession, data_dir: str, period: ReportPeriod, staged: bool = False) -> Audit:
+    """The report's audit; ``staged`` for jobs that branch into several audits."""
+    return audit(_inputs(spark, data_dir), period, staged)
 
 
 # Ingest, classification and territory ---------------------------------------------------
@@ -164,8 +163,9 @@ def repeat_in_ordered(spark: SparkSession, data_dir: str, period: ReportPeriod =
 
 
 def patient_return_intervals(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
-    """Days from each returning patient's last earlier order to their first order this month."""
-    return _audit(spark, data_dir, period, stage_all=True).return_intervals
+    """Days from each returning patient's last earlier order of a test to the first one this month."""
+    lines = service_lines(_inputs(spark, data_dir), lambda order_ts: order_ts <= ntz(period.cutoff))
+    return audits.return_intervals(lines, period.month_start)
 
 
 def returning_patient_audit(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
@@ -314,15 +314,15 @@ def approx_patients_by_territory(spark: SparkSession, data_dir: str, period: Rep
 # Summaries per month and per territory --------------------------------------------------
 
 def monthly_adjusted_revenue(spark: SparkSession, data_dir: str, cutoff_day: int = 9, as_of_day: int = 15) -> DataFrame:
+    """The adjusted revenue summary of every month with a readable order time, each with its own cutoff."""
+    if not 1 <= cutoff_day <= 31 or not 2 <= as_of_day <= 31:
+        raise ValueError("cutoff_day must be 1..31 and as_of_day 2..31")
     inputs = _inputs(spark, data_dir)
-    return rollups.monthly_adjusted_revenue(
-        _enriched_orders(inputs),
-        inputs.cancelled_patients,
-        cutoff_day,
-        as_of_day,
-        stage=lambda df: stage_table(spark, df, "monthly-cleaned-orders"),
-        order_times=_parse_order_dates(_ingest_order_dump(inputs.order_dump)),
-    )
+    month = F.trunc("order_ts", "month").alias("report_month")
+    lines = cleaned_lines(inputs, lambda order_ts: order_ts <= rollups.end_of_day(order_ts, cutoff_day))
+    staged = stage_table(spark, lines.select(*cohorts.AUDIT_COLUMNS, month), "monthly-cleaned-orders")
+    times = _parse_order_dates(_ingest_order_dump(inputs.order_dump)).where(F.col("order_ts").isNotNull())
+    return rollups.monthly_adjusted_revenue(staged, times.select(month).distinct(), inputs.cancelled_patients, as_of_day)
 
 
 def territory_adjusted_revenue(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:

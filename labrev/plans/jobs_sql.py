@@ -202,14 +202,14 @@ REPEAT_PATIENTS_SQL = _q("SELECT * FROM rep")
 REPEAT_IN_ACCESSIONED_SQL = _q("SELECT * FROM rep_acc")
 REPEAT_IN_ORDERED_SQL = _q("SELECT * FROM rep_ord")
 PATIENT_RETURN_INTERVALS_SQL = _q(
-    "SELECT p.patient_name, p.earlier_lines, p.last_earlier_order, t.month_lines, t.first_month_order, "
+    "SELECT p.patient_name, p.test_ordered, p.earlier_lines, p.last_earlier_order, t.month_lines, t.first_month_order, "
     "CAST(date_diff('day', CAST(p.last_earlier_order AS DATE), CAST(t.first_month_order AS DATE)) AS INTEGER) "
     "AS gap_days "
-    "FROM (SELECT patient_name, count(*) AS earlier_lines, max(order_ts) AS last_earlier_order "
-    "      FROM prev GROUP BY patient_name) p "
-    "JOIN (SELECT patient_name, count(*) AS month_lines, min(order_ts) AS first_month_order "
-    "      FROM this_month GROUP BY patient_name) t "
-    "ON t.patient_name IS NOT DISTINCT FROM p.patient_name"
+    "FROM (SELECT patient_name, test_ordered, count(*) AS earlier_lines, max(order_ts) AS last_earlier_order "
+    f"      FROM (SELECT DISTINCT {_DUMP_LIST}, order_ts FROM prev) GROUP BY ALL) p "
+    "JOIN (SELECT patient_name, test_ordered, count(*) AS month_lines, min(order_ts) AS first_month_order "
+    f"      FROM (SELECT DISTINCT {_DUMP_LIST}, order_ts FROM this_month) GROUP BY ALL) t "
+    "ON t.patient_name IS NOT DISTINCT FROM p.patient_name AND t.test_ordered IS NOT DISTINCT FROM p.test_ordered"
 )
 RETURNING_PATIENT_AUDIT_SQL = _q(
     "SELECT 'repeat' AS audit_check, * FROM rep UNION ALL SELECT 'repeat_accessioned', * FROM rep_acc "

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labrev.config import BusinessRules, ReportPeriod
+from labrev.config import BusinessRules, ReportPeriod, ntz
+from labrev.functions.dates import date_layouts, parse_timestamp
 from labrev.operators import audits, cohorts, totals
 from labrev.operators.classify import classify_business, classify_payment_type
 from labrev.operators.labels import normalise_labels, parse_order_dates
 from labrev.operators.territory import (
     creator_territory_map,
     fill_territory,
+    join_each_territory,
     join_creator_territory,
     join_physician_territory,
     physician_territory_map,
@@ -47,15 +50,41 @@ def enriched_orders(inputs: ReportInputs) -> DataFrame:
     return enrich(ingest_order_dump(inputs.order_dump), inputs.creator_lookup, inputs.physician_lookup, inputs.rules)
 
 
+def service_lines(inputs: ReportInputs, ordered: Callable[[Column], Column]) -> DataFrame:
+    """Billable service lines whose order time meets ``ordered``, each different dump row once.
+
+    Rows are filtered and de-duplicated by the dump's own columns before anything is
+    joined or derived, so the one shuffle carries few rows and no derived columns.
+    """
+    dump = ingest_order_dump(inputs.order_dump)
+    order_ts = parse_timestamp(F.col("order_created_date"), date_layouts(dump.sparkSession))
+    lines = dump.where(cohorts.may_be_billable() & ordered(order_ts)).distinct()
+    classified = classify_payment_type(classify_business(lines, inputs.rules))
+    return normalise_labels(parse_order_dates(classified)).where(cohorts.is_billable_service())
+
+
+def cleaned_lines(inputs: ReportInputs, ordered: Callable[[Column], Column]) -> DataFrame:
+    """:func:`service_lines` with the columns of the enriched orders, once for each territory a line can have."""
+    lines = service_lines(inputs, ordered)
+    placed = join_each_territory(
+        lines, creator_territory_map(inputs.creator_lookup), physician_territory_map(inputs.physician_lookup)
+    )
+    columns = [f"`{c}`" for c in lines.columns]
+    derived = columns.index("`payment_type`") + 1
+    return placed.select(*columns[:derived], "asm", "region", *columns[derived:])
+
+
 def earlier_pairs(inputs: ReportInputs, period: ReportPeriod) -> DataFrame:
     """Distinct (patient, amount) of billable service lines from before the report month.
 
     Neither the lookups nor whole-row de-duplication can change these pairs, so
     the history is read in a few columns and never joined to the lookups.
     """
-    classified = classify_payment_type(classify_business(ingest_order_dump(inputs.order_dump), inputs.rules))
-    lines = normalise_labels(parse_order_dates(classified)).where(cohorts.is_billable_service())
-    return cohorts.orders_previous_months(lines, period).select(*audits.PAIR).distinct()
+    dump = ingest_order_dump(inputs.order_dump)
+    order_ts = parse_timestamp(F.col("order_created_date"), date_layouts(dump.sparkSession))
+    earlier = dump.where(cohorts.may_be_billable() & (order_ts < ntz(period.month_start)))
+    lines = normalise_labels(classify_payment_type(classify_business(earlier, inputs.rules)))
+    return lines.where(cohorts.is_billable_service()).select(*audits.PAIR).distinct()
 
 
 @dataclass(frozen=True)
@@ -65,33 +94,22 @@ class Audit:
     All cohorts and the current side of the returning-patient check come from
     the cleaned lines of the period (month start to cutoff), a small slice of
     the cleaned orders. With ``staged`` set, that slice is computed once and
-    written to the shared folder before the audits branch from it; with
-    ``stage_all`` the whole cleaned table is staged instead, for jobs that also
-    read earlier months, keeping only the columns the patient audits and totals
-    read (:data:`labrev.operators.cohorts.AUDIT_COLUMNS`; every row is kept, so per-patient row counts are
-    unchanged). Otherwise every branch is planned from the dump, which suits
-    single-table jobs.
+    written to the shared folder before the audits branch from it, in the columns
+    that audits and totals read. Otherwise every branch is planned from the dump,
+    which suits single-table jobs.
     """
 
     cleaned: DataFrame
     cancelled_patients: DataFrame
     period: ReportPeriod
     staged: bool = False
-    stage_all: bool = False
     earlier: DataFrame | None = None
 
-    @cached_property
-    def base(self) -> DataFrame:
-        """The cleaned orders; staged whole when both the period and earlier months are read."""
-        if self.stage_all:
-            return stage_table(self.cleaned.sparkSession, self.cleaned.select(*cohorts.AUDIT_COLUMNS), "cleaned-orders")
-        return self.cleaned
-
     @cached_property
     def period_rows(self) -> DataFrame:
-        rows = self.base.where(self.period.in_period(F.col("order_ts")))
-        if self.staged and not self.stage_all:
-            return stage_table(self.cleaned.sparkSession, rows, "period-cleaned-orders")
+        rows = self.cleaned.where(self.period.in_period(F.col("order_ts")))
+        if self.staged:
+            return stage_table(rows.sparkSession, rows.select(*cohorts.AUDIT_COLUMNS, "asm", "region"), "period-cleaned-orders")
         return rows
 
     @property
@@ -116,7 +134,7 @@ class Audit:
 
     @property
     def previous_months(self) -> DataFrame:
-        return cohorts.orders_previous_months(self.base, self.period)
+        return cohorts.orders_previous_months(self.cleaned, self.period)
 
     @property
     def common_patients(self) -> DataFrame:
@@ -144,10 +162,6 @@ class Audit:
         found = audits.repeat_patients(self.this_month, earlier)
         return stage_table(found.sparkSession, found, "repeat-patients") if self.staged else found
 
-    @property
-    def return_intervals(self) -> DataFrame:
-        return audits.return_intervals(self.this_month, self.previous_months)
-
     @property
     def repeat_accessioned(self) -> DataFrame:
         return audits.repeat_in_cohort(self.accessioned, self.repeat)
@@ -179,8 +193,11 @@ class Audit:
         }
 
 
-def audit(inputs: ReportInputs, period: ReportPeriod, staged: bool = False, stage_all: bool = False) -> Audit:
-    cleaned = cohorts.cleaned_orders(enriched_orders(inputs), period)
+def audit(inputs: ReportInputs, period: ReportPeriod, staged: bool = False) -> Audit:
     return Audit(
-        earlier=earlier_pairs(inputs, period), cleaned=cleaned, cancelled_patients=inputs.cancelled_patients, period=period, staged=staged, stage_all=stage_all
+        cleaned=cleaned_lines(inputs, lambda order_ts: order_ts <= ntz(period.cutoff)),
+        cancelled_patients=inputs.cancelled_patients,
+        period=period,
+        staged=staged,
+        earlier=earlier_pairs(inputs, period),
     )

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from labrev.config import BUSINESS_LABELS
-from labrev.functions.dates import format_report_date, parse_day_first, with_parsed_times
+from labrev.functions.dates import format_report_date, layout_pattern, parse_timestamp
 from labrev.functions.money import parse_amount, rupees_text
 from labrev.functions.text import clean_label, null_missing_tokens, strip_whitespace, title_case
 from labrev.operators.labels import clean_status
@@ -86,11 +86,24 @@ def test_python_clean_label_agrees_with_spark(spark):
         (None, None),
     ],
 )
-def test_parse_day_first(spark, text, expected):
+def test_parse_timestamp(spark, text, expected):
     df = one_col(spark, [text])
-    assert column(df, parse_day_first(F.col("v"))) == [expected]
-    assert [r[0] for r in with_parsed_times(df, {"ts": "v"}).select("ts").collect()] == [expected]
-    assert dict(with_parsed_times(df, {"ts": "v"}).dtypes)["ts"] == "timestamp_ntz"
+    assert column(df, parse_timestamp(F.col("v"))) == [expected]
+    assert dict(df.select(parse_timestamp(F.col("v")).alias("ts")).dtypes)["ts"] == "timestamp_ntz"
+
+
+def test_dates_follow_the_layouts_in_their_order(spark):
+    df = one_col(spark, ["12/31/2025 9:05", "31/12/2025", "01/02/2025", "2025.12.31", "31-12-2025"])
+    found = column(df, parse_timestamp(F.col("v"), ["M/d/yyyy", "d/M/yyyy", "yyyy.MM.dd"]))
+    end = datetime(2025, 12, 31)
+    # A text that fits the first layout is read by it, even if that is no date.
+    assert found == [end.replace(hour=9, minute=5), None, datetime(2025, 1, 2), end, None]
+
+
+@pytest.mark.parametrize("layout", ["d-M", "d-M-yy", "d-d-yyyy", "ddd-MM-yyyy", ""])
+def test_layouts_without_a_whole_date_are_refused(layout):
+    with pytest.raises(ValueError, match="a date layout needs"):
+        layout_pattern([layout])
 
 
 @pytest.mark.parametrize(

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
-from labrev.config import LIST_INTL_COUNTRY, BusinessRules
-from labrev.functions.dates import parse_day_first
+from labrev.config import DATE_LAYOUTS_SETTING, LIST_INTL_COUNTRY, BusinessRules
+from labrev.functions.dates import parse_timestamp
+from labrev.operators.labels import parse_order_dates
 from labrev.plans import jobs
 from labrev.sources.dump import ingest_order_dump
+from tests import builders
 from tests.conftest import data_dir
 
 
@@ -20,7 +24,17 @@ def test_rule_lists_may_be_long(spark):
 
 def test_a_date_with_a_newline_is_not_read(spark):
     rows = spark.createDataFrame([("03-12-2025\n",), ("03-12-2025",)], "t string")
-    assert [r[0] is None for r in rows.select(parse_day_first(F.col("t"))).collect()] == [True, False]
+    assert [r[0] is None for r in rows.select(parse_timestamp(F.col("t"))).collect()] == [True, False]
+
+
+def test_a_new_date_layout_is_a_setting(spark):
+    dump = builders.dump(spark, [{"order_created_date": "2025.12.03 10:30"}])
+    assert parse_order_dates(dump).first().order_ts is None
+    spark.conf.set(DATE_LAYOUTS_SETTING, "d-M-yyyy,yyyy.MM.dd")
+    try:
+        assert parse_order_dates(dump).first().order_ts == datetime(2025, 12, 3, 10, 30)
+    finally:
+        spark.conf.unset(DATE_LAYOUTS_SETTING)
 
 
 def test_extra_column_with_a_dot_passes_through(spark):

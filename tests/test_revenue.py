@@ -83,27 +83,23 @@ def test_null_names_match_in_returning_patient_check(spark):
 
 
 def test_return_intervals_against_brute_force(spark):
-    # Made-up lines: a name with many earlier lines, a null name, a midnight boundary,
+    # Made-up lines: a name with many earlier lines, a null name, a midnight boundary, another test,
     # a patient seen only earlier and one seen only this month.
-    earlier = [("Hot", datetime(2025, 11, 1) + timedelta(hours=h)) for h in range(500)]
-    earlier += [(None, datetime(2025, 10, 5, 9)), ("Edge", datetime(2025, 11, 30, 23, 59)),
-                ("Gone", datetime(2025, 9, 1)), ("Edge", datetime(2024, 12, 31))]
-    current = [("Hot", datetime(2025, 12, 3, 8)), ("Hot", datetime(2025, 12, 2, 18)),
-               (None, datetime(2025, 12, 4)), ("Edge", datetime(2025, 12, 1, 0, 0)),
-               ("New", datetime(2025, 12, 6))]
-    schema = "patient_name string, order_ts timestamp_ntz"
-    got = {r.patient_name: tuple(r)[1:] for r in
-           audits.return_intervals(spark.createDataFrame(current, schema), spark.createDataFrame(earlier, schema)).collect()}
+    lines = [("Hot", "A", datetime(2025, 11, 1) + timedelta(hours=h)) for h in range(500)]
+    lines += [(None, "A", datetime(2025, 10, 5, 9)), ("Edge", None, datetime(2025, 11, 30, 23, 59)),
+              ("Gone", "A", datetime(2025, 9, 1)), ("Edge", None, datetime(2024, 12, 31)),
+              ("Hot", "A", datetime(2025, 12, 3, 8)), ("Hot", "A", datetime(2025, 12, 2, 18)), ("Hot", "B", datetime(2025, 12, 2)),
+              (None, "A", datetime(2025, 12, 4)), ("Edge", None, datetime(2025, 12, 1, 0, 0)), ("New", "A", datetime(2025, 12, 6))]
+    start = datetime(2025, 12, 1)
+    table = spark.createDataFrame(lines, "patient_name string, test_ordered string, order_ts timestamp_ntz")
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in audits.return_intervals(table, start).collect()}
 
     before, now = defaultdict(list), defaultdict(list)
-    for name, ts in earlier:
-        before[name].append(ts)
-    for name, ts in current:
-        now[name].append(ts)
+    for name, test, ts in lines:
+        (before if ts < start else now)[name, test].append(ts)
     expected = {
-        name: (len(before[name]), max(before[name]), len(now[name]), min(now[name]),
-               (min(now[name]).date() - max(before[name]).date()).days)
-        for name in set(before) & set(now)
+        k: (len(before[k]), max(before[k]), len(now[k]), min(now[k]), (min(now[k]).date() - max(before[k]).date()).days)
+        for k in set(before) & set(now)
     }
     assert got == expected
-    assert got["Edge"][-1] == 1 and got["Hot"][0] == 500
+    assert got["Edge", None][-1] == 1 and got["Hot", "A"][0] == 500 and ("Hot", "B") not in got
