@@ -100,6 +100,13 @@ class ReportPeriod:
             return datetime(self.year + 1, 1, 1)
         return datetime(self.year, self.month + 1, 1)
 
+    @property
+    def last_month_to_date(self) -> tuple[datetime, datetime]:
+        """From the start of the month before to the end of its cutoff day, or of its last day if it is shorter."""
+        last_day = self.month_start - timedelta(days=1)
+        end = last_day.replace(day=min(self.cutoff_day, last_day.day), hour=23, minute=59, second=59)
+        return last_day.replace(day=1), end
+
     def in_period(self, ts: Column) -> Column:
         """Month start <= ts <= cutoff, both bounds inclusive."""
         return (ts >= ntz(self.month_start)) & (ts <= ntz(self.cutoff))

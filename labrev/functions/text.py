@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,9 +16,12 @@ _OUTER_WHITESPACE = r"(?U)^\s+|\s+$"
 _LETTER_RUNS = r"\p{L}+|\P{L}+"
 
 
-def null_missing_tokens(c: Column) -> Column:
-    """Null for a value exactly equal to a missing-value token, else the value."""
-    return F.when(~c.isin(*NA_TOKENS) | c.isNull(), c)
+def null_missing_tokens(c: Column, tokens: Sequence[str | Column] = NA_TOKENS) -> Column:
+    """Null for a value exactly equal to a missing-value token, else the value.
+
+    For many columns, pass the tokens as literal columns made once: this keeps planning fast.
+    """
+    return F.when(~c.isin(*tokens) | c.isNull(), c)
 
 
 def strip_whitespace(c: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labrev.functions.dates import format_report_date
+from labrev.operators.labels import parse_order_dates
 
 REPORT_COLUMNS = (
     "accession_status",
@@ -41,11 +42,19 @@ def sheet_on_hold(on_hold: DataFrame) -> DataFrame:
     return sheet(on_hold, "order_ts", "order_date_v2")
 
 
+#: The times of enriched rows and the sheet columns that show them.
+RENDERED_TIMES = {"order_ts": "order_date_v2", "accession_ts": "accession_timestamp_v2", "collection_ts": "collection_timestamp_v2"}
+
+
 def cleaned_sheet(enriched: DataFrame) -> DataFrame:
     """Every enriched row, unfiltered, with the three times rendered as report text."""
-    rendered = {"order_ts": "order_date_v2", "accession_ts": "accession_timestamp_v2", "collection_ts": "collection_timestamp_v2"}
     cols = [
-        format_report_date(F.col(c)).alias(rendered[c]) if c in rendered else F.col(f"`{c}`")
+        format_report_date(F.col(c)).alias(RENDERED_TIMES[c]) if c in RENDERED_TIMES else F.col(f"`{c}`")
         for c in enriched.columns
     ]
     return enriched.select(*cols)
+
+
+def enriched_from_sheet(sheet: DataFrame) -> DataFrame:
+    """The enriched rows behind a stored Cleaned Sheet: its days are replaced by times read from the dump's texts."""
+    return parse_order_dates(sheet.drop(*RENDERED_TIMES.values()))

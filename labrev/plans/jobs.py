@@ -8,11 +8,14 @@ decides whether to show, write or count the result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labrev.config import ReportPeriod, ntz
-from labrev.operators import audits, cohorts, diagnostics, rollups, sheets, totals
+from labrev.operators import audits, cohorts, diagnostics, followup, names, rollups, sheets, totals
 from labrev.operators.classify import classify_business as _classify_business
 from labrev.operators.classify import classify_payment_type as _classify_payment_type
 from labrev.operators.labels import normalise_labels as _normalise_labels
@@ -26,7 +29,8 @@ from labrev.operators.territory import physician_territory_map as _physician_ter
 from labrev.plans.pipeline import Audit, audit, cleaned_lines, service_lines
 from labrev.plans.pipeline import enriched_orders as _enriched_orders
 from labrev.sources.dump import ingest_order_dump as _ingest_order_dump
-from labrev.session import stage_table
+from labrev.session import shared_dir, stage_table
+from labrev.sources.sinks import read_by_manager, write_by_manager
 from labrev.sources.tables import ReportInputs
 
 DEFAULT_PERIOD = ReportPeriod()
@@ -164,7 +168,7 @@ def repeat_in_ordered(spark: SparkSession, data_dir: str, period: ReportPeriod =
 
 def patient_return_intervals(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Days from each returning patient's last earlier order of a test to the first one this month."""
-    lines = service_lines(_inputs(spark, data_dir), lambda order_ts: order_ts <= ntz(period.cutoff))
+    lines = service_lines(_inputs(spark, data_dir), _up_to_cutoff(period))
     return audits.return_intervals(lines, period.month_start)
 
 
@@ -341,3 +345,54 @@ def ordered_backlog_aging(spark: SparkSession, data_dir: str, period: ReportPeri
 def accession_turnaround_by_site(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Order-to-accession hours per receiving lab for the Accessioned cohort."""
     return diagnostics.accession_turnaround_by_site(_audit(spark, data_dir, period).accessioned)
+
+
+# Follow-up lists --------------------------------------------------------------------------
+
+def _up_to_cutoff(period: ReportPeriod) -> Callable[[Column], Column]:
+    return lambda order_ts: order_ts <= ntz(period.cutoff)
+
+
+def open_order_followup(
+    spark: SparkSession, data_dir: str, followup_dir: str | None = None, period: ReportPeriod = DEFAULT_PERIOD
+) -> DataFrame:
+    """The billable orders still open, stored so that each manager's part can be read alone.
+
+    ``followup_dir`` must not exist yet; it defaults to a new folder in the shared one.
+    """
+    followup_dir = followup_dir or f"{shared_dir(spark)}/open-orders-{uuid.uuid4().hex}"
+    cleaned = cleaned_lines(_inputs(spark, data_dir), _up_to_cutoff(period))
+    write_by_manager(followup.open_orders(cleaned, period), followup_dir)
+    return read_by_manager(spark, followup_dir)
+
+
+def deduction_overlap(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """Ordered revenue by which of the matched, duplicate and cancelled deductions touch it."""
+    a = _audit(spark, data_dir, period, staged=True)
+    return names.deduction_overlap(names.name_totals(a.accessioned, a.ordered, a.cancelled_patients))
+
+
+def missed_name_matches(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """Ordered patients whose spelling keeps them out of a deduction."""
+    a = _audit(spark, data_dir, period, staged=True)
+    return names.missed_name_matches(names.name_totals(a.accessioned, a.ordered, a.cancelled_patients))
+
+
+def accession_month_carryover(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """Accessioned revenue by order month and accession month."""
+    return followup.accession_month_carryover(cleaned_lines(_inputs(spark, data_dir), _up_to_cutoff(period)))
+
+
+def physician_referral_change(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """Each physician's orders this month to date against the same days of last month."""
+    return followup.physician_referral_change(service_lines(_inputs(spark, data_dir), _up_to_cutoff(period)), period)
+
+
+def unpaid_revenue_aging(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """What each facility still owes for finished tests, by age at the run date."""
+    return followup.unpaid_revenue_aging(service_lines(_inputs(spark, data_dir), _up_to_cutoff(period)), period.as_of)
+
+
+def discounts_by_facility(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """Revenue given away per facility against the usual price of each test."""
+    return followup.discounts_by_facility(service_lines(_inputs(spark, data_dir), _up_to_cutoff(period)))

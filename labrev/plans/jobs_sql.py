@@ -421,3 +421,68 @@ TERRITORY_ADJUSTED_REVENUE_SQL = BASE + _TERRITORY + (
     "CAST(ordered_total - (matched_total + cancelled_total + duplicate_total) AS DECIMAL(28,2)) AS adjusted_ordered_total "
     "FROM t_sum"
 )
+
+# Follow-up lists. Each dump line counts once where only the dump's own columns matter.
+_LINES = f"(SELECT DISTINCT {_DUMP_LIST}, order_ts, accession_ts, status_clean FROM cln)"
+_SUM = "CAST(coalesce(sum({}), 0) AS DECIMAL(28,2))"
+OPEN_ORDER_FOLLOWUP_SQL = _q(
+    f"SELECT asm, region, status_clean, order_ts < {MONTH_START} AS carried_over, CAST(order_ts AS DATE) AS order_day, "
+    "CAST(DATE '2025-12-15' - CAST(order_ts AS DATE) AS INTEGER) AS days_open, order_number, patient_name, physician_name, "
+    "facility, test_ordered, amount FROM cln WHERE status_clean IN ('Ordered', 'Collected', 'Problem Case', 'On-Hold')"
+)
+DEDUCTION_OVERLAP_SQL = _q(
+    "SELECT matched, duplicate, cancelled, count(*) AS line_count, " + _SUM.format("amount") + " AS amount_total FROM ("
+    "SELECT amount, coalesce(patient_name IN (SELECT patient_name FROM common), false) AS matched, "
+    "patient_name IS NOT NULL AND count(*) OVER (PARTITION BY patient_name) > 1 AS duplicate, "
+    "coalesce(patient_name IN (SELECT patient_name FROM cancelled_patients), false) AS cancelled FROM ord) GROUP BY ALL"
+)
+
+
+def _alike(c: str) -> str:
+    return f"lower(regexp_replace({_strip(c)}, '{_WS}+', ' ', 'g'))"
+
+
+def _missed(source: str) -> str:
+    return (
+        f"(o.patient_name NOT IN (SELECT patient_name FROM {source} WHERE patient_name IS NOT NULL) AND "
+        f"{_alike('o.patient_name')} IN (SELECT {_alike('patient_name')} FROM {source} WHERE patient_name IS NOT NULL))"
+    )
+
+
+MISSED_NAME_MATCHES_SQL = _q(
+    "SELECT patient_name, missed_match, missed_duplicate, missed_cancellation, ordered_rows, ordered_amount FROM ("
+    f"SELECT o.patient_name, {_missed('acc')} AS missed_match, o.ordered_rows = 1 AND (SELECT count(DISTINCT x.patient_name) FROM ord x "
+    f"WHERE {_alike('x.patient_name')} = {_alike('o.patient_name')}) > 1 AS missed_duplicate, "
+    f"{_missed('cancelled_patients')} AS missed_cancellation, o.ordered_rows, o.ordered_amount FROM ("
+    "SELECT patient_name, count(*) AS ordered_rows, " + _SUM.format("amount") + " AS ordered_amount FROM ord "
+    "WHERE patient_name IS NOT NULL GROUP BY 1) o) WHERE missed_match OR missed_duplicate OR missed_cancellation"
+)
+ACCESSION_MONTH_CARRYOVER_SQL = _q(
+    "SELECT CAST(date_trunc('month', order_ts) AS DATE) AS order_month, "
+    "CAST(date_trunc('month', coalesce(accession_ts, order_ts)) AS DATE) AS accession_month, count(*) AS line_count, "
+    + _SUM.format("amount") + " AS amount_total FROM cln WHERE status_clean = 'Accessioned' GROUP BY 1, 2"
+)
+_NOW = f"order_ts BETWEEN {MONTH_START} AND {CUTOFF}"
+_BEFORE = "order_ts BETWEEN TIMESTAMP '2025-11-01 00:00:00' AND TIMESTAMP '2025-11-09 23:59:59'"
+PHYSICIAN_REFERRAL_CHANGE_SQL = _q(
+    "SELECT *, CAST(current_amount - previous_amount AS DECIMAL(28,2)) AS amount_change FROM (SELECT physician_name, "
+    f"count(*) FILTER ({_NOW}) AS current_lines, count(*) FILTER ({_BEFORE}) AS previous_lines, "
+    f"CAST(coalesce(sum(amount) FILTER ({_NOW}), 0) AS DECIMAL(28,2)) AS current_amount, "
+    f"CAST(coalesce(sum(amount) FILTER ({_BEFORE}), 0) AS DECIMAL(28,2)) AS previous_amount "
+    f"FROM {_LINES} WHERE {_NOW} OR {_BEFORE} GROUP BY 1)"
+)
+UNPAID_REVENUE_AGING_SQL = _q(
+    "SELECT facility, count(*) AS line_count, " + ", ".join(
+        _SUM.format(f"CASE WHEN age {test} THEN amount END") + f" AS {name}"
+        for name, test in (("due_to_30", "<= 30"), ("due_31_60", "BETWEEN 31 AND 60"), ("due_61_90", "BETWEEN 61 AND 90"), ("due_over_90", "> 90"))
+    ) + ", " + _SUM.format("amount") + " AS due_total FROM ("
+    f"SELECT *, DATE '2025-12-15' - CAST(coalesce(accession_ts, order_ts) AS DATE) AS age FROM {_LINES} "
+    "WHERE status_clean IN ('Accessioned', 'Reported') AND payment_status IN ('Pending', 'Partially Paid')) GROUP BY 1"
+)
+DISCOUNTS_BY_FACILITY_SQL = _q(
+    f"SELECT facility, count(*) AS line_count, {_SUM.format('amount')} AS billed_total, {_SUM.format('usual')} AS usual_total, "
+    "CAST(sum(usual) - sum(amount) AS DECIMAL(28,2)) AS discount_total "
+    f"FROM (SELECT * FROM {_LINES} WHERE test_ordered IS NOT NULL AND amount > 0) l JOIN ("
+    f"SELECT test_ordered, amount AS usual FROM {_LINES} WHERE test_ordered IS NOT NULL AND amount > 0 GROUP BY 1, 2 "
+    "QUALIFY row_number() OVER (PARTITION BY test_ordered ORDER BY count(*) DESC, amount DESC) = 1) u USING (test_ordered) GROUP BY 1"
+)

@@ -103,7 +103,7 @@ class Audit:
     cancelled_patients: DataFrame
     period: ReportPeriod
     staged: bool = False
-    earlier: DataFrame | None = None
+    earlier: Callable[[], DataFrame] | None = None
 
     @cached_property
     def period_rows(self) -> DataFrame:
@@ -158,7 +158,7 @@ class Audit:
 
     @cached_property
     def repeat(self) -> DataFrame:
-        earlier = self.previous_months if self.earlier is None else self.earlier
+        earlier = self.previous_months if self.earlier is None else self.earlier()
         found = audits.repeat_patients(self.this_month, earlier)
         return stage_table(found.sparkSession, found, "repeat-patients") if self.staged else found
 
@@ -199,5 +199,5 @@ def audit(inputs: ReportInputs, period: ReportPeriod, staged: bool = False) -> A
         cancelled_patients=inputs.cancelled_patients,
         period=period,
         staged=staged,
-        earlier=earlier_pairs(inputs, period),
+        earlier=lambda: earlier_pairs(inputs, period),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labrev.config import REQUIRED_DUMP_COLUMNS, RESERVED_DUMP_COLUMNS
+from labrev.config import NA_TOKENS, REQUIRED_DUMP_COLUMNS, RESERVED_DUMP_COLUMNS
 from labrev.functions.money import parse_amount
 from labrev.functions.text import null_missing_tokens
 
@@ -28,6 +28,32 @@ DUMP_HEADERS = {
     "Total Payable Amount": "amount",
 }
 
+# The same for the columns that the report derives.
+DERIVED_HEADERS = {
+    "Accession Date": "accession_date",
+    "Business": "business",
+    "Payment Type": "payment_type",
+    "ASM": "asm",
+    "Region": "region",
+    "Order Date V2": "order_date_v2",
+    "Accession Timestamp V2": "accession_timestamp_v2",
+    "Sample Collection Timestamp V2": "collection_timestamp_v2",
+    "Accession Status Clean": "status_clean",
+    "Business Clean": "business_clean",
+}
+
+
+def with_display_headers(df: DataFrame) -> DataFrame:
+    """Columns under the headers that people know; others keep their names."""
+    return df.withColumnsRenamed({name: header for header, name in (DUMP_HEADERS | DERIVED_HEADERS).items()})
+
+
+#: Quotes are doubled and white space is kept, so that every text is read as it was written.
+CSV_OPTIONS = {
+    "header": True, "escape": '"', "encoding": "UTF-8", "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
 
 class DumpSchemaError(ValueError):
     """The dump lacks a required column or brings a column the report derives."""
@@ -55,11 +81,11 @@ def ingest_order_dump(dump: DataFrame) -> DataFrame:
     decimal(18,2). Extra columns pass through in their place.
     """
     check_dump_columns(dump)
-    columns = []
+    columns, tokens = [], [F.lit(t) for t in NA_TOKENS]
     for name, dtype in dump.dtypes:
         c = F.col(f"`{name}`")
         if dtype == "string":
-            c = null_missing_tokens(c)
+            c = null_missing_tokens(c, tokens)
         if name == "amount":
             c = parse_amount(c)
         columns.append(c.alias(name))
@@ -73,15 +99,6 @@ def read_order_dump_csv(spark: SparkSession, path: str, multi_line: bool = True)
     unknown headers pass through. ``multi_line`` allows quoted newlines in notes,
     but makes each file one split, so large exports should come as many files.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("multiLine", multi_line)
-        .option("escape", '"')
-        .option("encoding", "UTF-8")
-        .option("nullValue", None)
-        .option("emptyValue", "")
-        .csv(path)
-    )
+    raw = spark.read.options(**CSV_OPTIONS, inferSchema=False, multiLine=multi_line).csv(path)
     renamed = raw.withColumnsRenamed({k: v for k, v in DUMP_HEADERS.items() if k in raw.columns})
     return renamed.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in renamed.columns])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Hand-kept lookup headers and their engine names.
@@ -20,15 +20,23 @@ def _rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     return df.withColumnsRenamed(present)
 
 
+def _file_position(df: DataFrame) -> Column:
+    """What sorts rows as their files hold them; rows that no file holds keep the table's order."""
+    own = F.monotonically_increasing_id()
+    if not df.inputFiles():
+        return own
+    return F.struct("_metadata.file_path", "_metadata.file_block_start", own.alias("row"))
+
+
 def read_creator_lookup(df: DataFrame) -> DataFrame:
     """Booking account -> manager and region, with the file position ``row_ord``.
 
-    A source without ``row_ord`` must be one unsplit file; its rows are then
-    numbered in read order.
+    Without ``row_ord`` the lookup has to be as it was read: rows are placed by the name
+    of their file and their position in it, however many tasks read them.
     """
+    if "row_ord" not in trim_headers(df).columns:
+        df = df.withColumn("row_ord", _file_position(df))
     df = _rename(trim_headers(df), CREATOR_HEADERS)
-    if "row_ord" not in df.columns:
-        df = df.coalesce(1).withColumn("row_ord", F.monotonically_increasing_id() + 1)
     for name in ("email_id", "asm_name", "region"):
         if name not in df.columns:
             raise ValueError(f"creator lookup lacks column {name}")

@@ -26,10 +26,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class ReportInputs:
-    """The five input tables of a report run; each is opened when a job first asks for it."""
+    """The five input tables of a report run; each is opened when a job first asks for it.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self._read = lambda name: read_table(spark, data_dir, name)
+    ``order_dump`` takes the place of the folder's dump, for one that was exported elsewhere.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, order_dump: DataFrame | None = None):
+        self._read = lambda name: order_dump if name == "order_dump" and order_dump is not None else read_table(spark, data_dir, name)
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> "ReportInputs":

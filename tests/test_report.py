@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import os
 import tempfile
 from decimal import Decimal
@@ -9,7 +10,8 @@ from decimal import Decimal
 import pytest
 
 from labrev.config import ReportPeriod
-from labrev.plans.report import build_report
+from labrev.plans.report import build_report, csv_report
+from labrev.sources.dump import DUMP_HEADERS, DumpSchemaError
 from labrev.sources.sinks import ReportRun, latest_run, read_manifest, read_report_table
 from tests import builders
 
@@ -100,3 +102,47 @@ def test_report_rejects_dump_with_territory(spark, folders):
         df.write.parquet(os.path.join(data, f"{name}.parquet"))
     with pytest.raises(DumpSchemaError):
         build_report(spark, data, out, ReportPeriod())
+
+
+def test_report_from_a_csv_export_with_line_breaks(spark, folders):
+    data, out = folders
+    notes = 'first line\nsecond, "quoted" line'
+    rows = [
+        {"clinical_notes": notes}, {"order_number": "T2", "accession_status": " on-hold\t", "amount": "1,250.50", "patient_name": "NA"},
+        {"order_number": "T3", "accession_status": "Accessioned", "accession_timestamp": "05/12/2025 08:00"},
+    ]
+    write_tables(spark, data, rows)
+    export = os.path.join(data, "export.csv")
+    with open(export, "w", encoding="utf-8-sig", newline="") as f:  # with a byte-order mark
+        writer = csv.writer(f)
+        names = {name: header for header, name in DUMP_HEADERS.items()}
+        writer.writerow([names.get(c, c) for c in builders.DUMP_COLUMNS])
+        writer.writerows([{**builders.BASE_ROW, **r}[c] for c in builders.DUMP_COLUMNS] for r in rows)
+
+    found = csv_report(spark, export, data, out).collect()
+    rows_of = {r.table_name: r.row_count for r in found}
+    assert rows_of == {"Raw Dump": 3, "Cleaned Sheet": 3, "Accessioned": 1, "Ordered": 1, "On-Hold": 1}
+    filled = {(r.table_name, r.header): r.filled_values for r in found}
+    assert filled["Raw Dump", "Patient Name"] == 2 and filled["Raw Dump", "clinical_notes"] == 3 and filled["On-Hold", "Patient Name"] == 0
+    raw = {r["Order Number"]: r for r in read_report_table(spark, out, "Raw Dump").collect()}
+    assert raw["T0001"]["clinical_notes"] == notes and raw["T2"]["Accession Status"] == " on-hold\t" and raw["T2"]["Total Payable Amount"] == "1250.50"
+    accessioned = read_report_table(spark, out, "Accessioned")
+    assert accessioned.columns == [
+        "Accession Date", "Accession Status", "Order Number", "Patient Name", "Physician Full Name", "Facility/Hospital Name", "ASM",
+        "Test Ordered", "Total Payable Amount", "Payment Type",
+    ]
+    assert accessioned.first()["Accession Date"] == "05-Dec-2025"
+    with pytest.raises(KeyError):
+        read_report_table(spark, out, "Summary")
+
+
+def test_a_csv_export_needs_its_headers(spark, folders):
+    data, out = folders
+    export = os.path.join(data, "export.csv")
+    for header, message in (("Order Number,Country", "lacks required columns"), (",".join([*DUMP_HEADERS, "ASM"]), "already has column")):
+        with open(export, "w", encoding="utf-8") as f:
+            f.write(header + "\n")
+        with pytest.raises(DumpSchemaError, match=message):
+            csv_report(spark, export, data, out)
+    with pytest.raises(ValueError, match="parquet or csv"):
+        ReportRun(spark, out, fmt="xlsx")

@@ -6,6 +6,7 @@ import os
 import tempfile
 from decimal import Decimal
 
+from labrev.operators.territory import creator_territory_map
 from labrev.sources.dump import ingest_order_dump, read_order_dump_csv
 from labrev.sources.lookups import read_creator_lookup, read_physician_lookup
 
@@ -45,6 +46,21 @@ def test_lookup_headers_are_trimmed_and_renamed(spark):
     )
     df = read_creator_lookup(creator)
     assert {"email_id", "asm_name", "region", "row_ord"} <= set(df.columns)
-    assert sorted(r.row_ord for r in df.collect()) == [1, 2]
+    assert [tuple(r) for r in creator_territory_map(df).collect()] == [("a@example.com", "M1", "West")]
     physician = read_physician_lookup(spark.createDataFrame([("Dr. A",)], "`Doctor Name` string"))
     assert physician.columns == ["doctor_name", "asm", "region"]
+
+
+def test_first_row_of_several_lookup_files_wins(spark, tmp_path):
+    # Made up: the account is in both files, many rows apart, and the later file is the larger one.
+    for name, managers in (("1.csv", range(3000, 3100)), ("2.csv", range(3000))):
+        lines = [f"{'a' if m % 100 == 7 else f'b{m}'}@example.com,M{m},West" for m in managers]
+        (tmp_path / name).write_text("\n".join(["Email - Id,ASM NAME,Region", *lines]))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        lookup = read_creator_lookup(spark.read.option("header", True).csv(str(tmp_path)))
+        assert lookup.rdd.getNumPartitions() > 4
+        found = {r.created_by: r.asm for r in creator_territory_map(lookup).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found["a@example.com"] == "M3007" and len(found) == 3100 - 31 + 1
