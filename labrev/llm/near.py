@@ -30,10 +30,12 @@ ALIKE_PERCENT = 75
 #: Shingles are counted in a table of fixed size, merged in parts.
 _COUNT_BITS, _COUNT_PARTS = 18, 32
 #: Segment keys that one task sorts, about.
-_BUCKET_KEYS = 1 << 21
+_BUCKET_KEYS = 1 << 20
 _FLUSH_KEYS = 1 << 19
 #: Members of a list that meet as many others in one cell, about, and members for one task.
 _BLOCK, _BUCKET_MEMBERS = 512, 1 << 14
+#: Levels of detail of the profiles, and counts that are compared at once, about.
+_COARSEST, _FINEST, _COMPARED = 2, 5, 1 << 22
 #: Wanted texts are picked by a bitmap of fixed size before an exact join.
 _WANTED_BITS = 22
 
@@ -201,16 +203,52 @@ def _common(x: np.ndarray, y: np.ndarray) -> int:
     return int((both[1:] == both[:-1]).sum())
 
 
+def _level(n: np.ndarray) -> np.ndarray:
+    """How finely sets of these sizes are profiled; sets that can be alike are at most a level apart."""
+    return np.clip((np.frexp(n)[1] - 1) // 2, _COARSEST, _FINEST)
+
+
 def _profile(shingles: np.ndarray) -> bytes:
-    parts = np.bincount((shingles & np.uint64(255)).astype(np.int64), minlength=256)
-    return np.minimum(parts, 255).astype(np.uint8).tobytes()
+    """How many shingles fall in each of 4 ** (level + 1) parts of the universe, and of a quarter as many.
+
+    Counts end at 3, so that each takes two bits.
+    """
+    out = []
+    for parts in (4 ** (int(_level(np.array(len(shingles)))) + np.array([1, 0]))).tolist():
+        count = np.minimum(np.bincount((shingles & np.uint64(parts - 1)).astype(np.int64), minlength=parts), 3)
+        out.append((count.reshape(-1, 4) << np.array([0, 2, 4, 6])).sum(axis=1).astype(np.uint8))
+    return np.concatenate(out).tobytes()
+
+
+def _counts_at(profiles: np.ndarray, level: int, wanted: int) -> np.ndarray:
+    """The counts that profiles of one level, a row each, hold for that level or the one below."""
+    own = 4**level
+    packed = profiles[:, :own] if wanted == level else profiles[:, own:]
+    return ((packed[:, :, None] >> np.array([0, 2, 4, 6], np.uint8)) & 3).reshape(len(profiles), -1)
+
+
+def _apart(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """In how many shingles sets with these counts differ at least."""
+    return (np.maximum(x, y) - np.minimum(x, y)).sum(axis=1, dtype=np.int64)
+
+
+def _rows_at(column: pa.Array, rows: np.ndarray) -> np.ndarray:
+    """Profiles of one level as the rows of a matrix."""
+    data, at = utf8(column)
+    return data[at[rows][:, None] + np.arange(at[rows[0] + 1] - at[rows[0]])]
 
 
 def _may_be_alike(n: pa.Array, left: pa.Array, m: pa.Array, right: pa.Array) -> pa.Array:
     """False only if the profiles already differ by more shingles than whole sets that are alike."""
-    rows = lambda column: utf8(column)[0].reshape(-1, 256).astype(np.int16)
-    sizes = n.to_numpy() + m.to_numpy()
-    return pa.array(np.abs(rows(left) - rows(right)).sum(axis=1) <= _may_differ(sizes, 0))
+    n, m = n.to_numpy(), m.to_numpy()
+    p, q, out = _level(n), _level(m), np.zeros(len(n), bool)
+    for i, j in {*zip(p.tolist(), q.tolist(), strict=True)}:
+        rows, at = np.flatnonzero((p == i) & (q == j)), min(i, j)
+        for part in np.array_split(rows, len(rows) * 4**at // _COMPARED + 1):
+            if len(part):
+                apart = _apart(_counts_at(_rows_at(left, part), i, at), _counts_at(_rows_at(right, part), j, at))
+                out[part] = apart <= _may_differ(n[part] + m[part], 0)
+    return pa.array(out)
 
 
 def _are_alike(n: pa.Array, left: pa.Array, m: pa.Array, right: pa.Array) -> pa.Array:
@@ -245,44 +283,92 @@ def _pivot_pairs(lists: DataFrame, classes: DataFrame) -> DataFrame:
     return met.select(F.least("class", "pivot").alias("a"), F.greatest("class", "pivot").alias("b")).distinct()
 
 
-def _compare_cells(bucket: pa.Table) -> pa.Table:
-    """The pairs within cells, of an asking class and one of another group, that may be alike by their profiles."""
-    bucket = bucket.sort_by("cell").combine_chunks()
-    cell, own, group, size = (bucket[c].to_numpy() for c in ("cell", "class", "group", "n_shingles"))
-    asks = bucket["asks"].to_numpy()
-    profile = utf8(bucket["profile"].combine_chunks())[0].reshape(-1, 256)
+def _likely_in_cells(bucket: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """For rows that ask, the members of their cell and of other groups that may be alike by size and profile."""
+    cell, group, size, asks, member = (bucket[c].to_numpy() for c in ("cell", "group", "n_shingles", "asks", "member"))
+    level, profile = _level(size), bucket["profile"].combine_chunks()
     edges = np.concatenate([[0], np.flatnonzero(cell[1:] != cell[:-1]) + 1, [len(cell)]])
-    pairs = [np.zeros((0, 2), np.int64)]
     for a, b in zip(edges[:-1], edges[1:], strict=True):
-        members = a + np.flatnonzero(~asks[a:b])
-        for i in a + np.flatnonzero(asks[a:b]):
-            near = (100 * np.minimum(size[members], size[i]) >= ALIKE_PERCENT * np.maximum(size[members], size[i])) & (group[members] != group[i])
-            others = members[near]
-            x, y = profile[others], profile[i]
-            apart = (np.maximum(x, y) - np.minimum(x, y)).sum(axis=1, dtype=np.int64)
-            found = own[others[apart <= _may_differ(size[others] + size[i], 0)]]
-            pairs.append(np.stack([np.minimum(found, own[i]), np.maximum(found, own[i])], axis=1))
-    found = np.unique(np.concatenate(pairs), axis=0)
+        rows = a + np.arange(b - a)
+        for i in np.unique(level[rows[asks[a:b]]]).tolist():
+            asking = rows[asks[a:b] & (level[a:b] == i)]
+            for j in (i - 1, i, i + 1):
+                members = rows[member[a:b] & (level[a:b] == j)]
+                if not len(members):
+                    continue
+                x, y = (_counts_at(_rows_at(profile, r), k, min(i, j)) for r, k in ((members, j), (asking, i)))
+                rough = [counts.reshape(len(counts), 4, -1).sum(axis=1, dtype=np.uint8) for counts in (x, y)]
+                n = size[members]
+                for k, row in enumerate(asking.tolist()):
+                    near = np.flatnonzero((100 * np.minimum(n, size[row]) >= ALIKE_PERCENT * np.maximum(n, size[row])) & (group[members] != group[row]))
+                    for counts, own in ((rough[0], rough[1][k]), (x, y[k])):  # the rough test leaves few for the fine one
+                        near = near[_apart(counts[near], own) <= _may_differ(n[near] + size[row], 0)]
+                    if len(near):
+                        yield row, members[near]
+
+
+def _with_likely_partner(bucket: pa.Table) -> pa.Table:
+    """The rows of cells whose whole sets have to be compared."""
+    bucket = bucket.sort_by("cell").combine_chunks()
+    wanted = np.zeros(len(bucket), bool)
+    for row, others in _likely_in_cells(bucket):
+        wanted[row] = wanted[others] = True
+    return bucket.filter(pa.array(wanted))
+
+
+def _links_in_cells(bucket: pa.Table) -> pa.Table:
+    """Links (a, b) between alike classes that join up the groups of each cell, one fewer than it joins."""
+    bucket = bucket.sort_by("cell").combine_chunks()
+    own, group, cell, size = (bucket[c].to_numpy() for c in ("class", "group", "cell", "n_shingles"))
+    data, at = utf8(bucket["shingles"].combine_chunks())
+    shingles = lambda row: np.frombuffer(data[at[row] : at[row + 1]].tobytes(), np.uint64)
+    joined: dict[tuple[int, int], tuple[int, int]] = {}
+
+    def root(row: int) -> tuple[int, int]:
+        key = (int(cell[row]), int(group[row]))
+        while key in joined:
+            key = joined[key]
+        return key
+
+    links = []
+    for row, others in _likely_in_cells(bucket):
+        x = shingles(row)
+        for other in others.tolist():
+            if (p := root(row)) != (q := root(other)):
+                common = _common(x, shingles(other))
+                if 100 * common >= ALIKE_PERCENT * (size[row] + size[other] - common):
+                    joined[p] = q
+                    links.append((own[row], own[other]))
+    found = np.array(links, np.int64).reshape(-1, 2)
     return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
 
-def _pairs_still_apart(lists: DataFrame, classes: DataFrame) -> DataFrame:
-    """The likely pairs (a, b) of classes of different groups in a list of (list, class, group).
+def _links_still_missing(docs: DataFrame, lists: DataFrame, classes: DataFrame) -> DataFrame:
+    """Links (a, b) that join up classes of different groups in a list of (list, class, group).
 
     All members outside a list's largest group ask all others. A long list is laid out
     as a square of cells of about _BLOCK by _BLOCK members, so no task gets all of it.
+    Profiles leave few members that may have a link; only their whole sets are read.
     """
+    spark = docs.sparkSession
     sizes = lists.groupBy("list", "group").agg(F.count("*").alias("n")).groupBy("list")
     sizes = sizes.agg(F.max(F.struct("n", "group")).alias("main"), F.ceil(F.sum("n") / _BLOCK).cast("int").alias("side"))
     rows = lists.join(sizes, "list").withColumn("own", F.pmod(F.xxhash64("class"), "side").cast("int"))
-    line = F.sequence(F.lit(0), F.col("side") - 1)
-    member = F.transform(line, lambda i: F.struct(i.alias("row"), F.col("own").alias("column"), F.lit(False).alias("asks")))
-    asking = F.transform(line, lambda i: F.struct(F.col("own").alias("row"), i.alias("column"), F.lit(True).alias("asks")))
-    placed = rows.withColumn("at", F.explode(F.when(F.col("group") == F.col("main.group"), member).otherwise(F.concat(member, asking))))
-    placed = placed.select("class", "group", "at.asks", F.xxhash64("list", "at.row", "at.column").alias("cell"))
-    buckets = max(64, lists.count() // _BUCKET_MEMBERS)
-    dealt = placed.join(classes.select("class", "n_shingles", "profile"), "class").withColumn("bucket", F.pmod("cell", F.lit(buckets)))
-    return dealt.groupBy("bucket").applyInArrow(_compare_cells, "a long, b long").distinct()
+    line, own, outside = F.sequence(F.lit(0), F.col("side") - 1), F.col("own"), F.col("group") != F.col("main.group")
+    place = lambda row, column, asks, member: F.struct(row.alias("row"), column.alias("column"), asks.alias("asks"), member.alias("member"))
+    member = F.transform(line, lambda i: place(i, own, outside & (i == own), F.lit(True)))
+    asking = F.transform(F.filter(line, lambda i: outside & (i != own)), lambda i: place(own, i, F.lit(True), F.lit(False)))
+    placed = rows.withColumn("at", F.explode(F.concat(member, asking)))
+    placed = placed.select("class", "group", "at.asks", "at.member", F.xxhash64("list", "at.row", "at.column").alias("cell"))
+    dealt = lambda df, buckets: df.groupBy(F.pmod("cell", F.lit(max(64, buckets))))
+    profiled = placed.join(classes.select("class", "n_shingles", "profile"), "class")
+    schema = "class long, group long, asks boolean, member boolean, cell long, n_shingles long, profile binary"
+    open_rows = stage_table(spark, dealt(profiled, lists.count() // _BUCKET_MEMBERS).applyInArrow(_with_likely_partner, schema), "likely-members")
+    wanted = open_rows.select("class").distinct()
+    sets = _fetch(docs, stage_table(spark, classes.join(wanted, "class").select("class", "doc_id"), "wanted-texts"))
+    shingles = open_rows.agg(F.sum("n_shingles")).first()[0] or 0
+    whole = open_rows.join(sets.select("class", "shingles"), "class")
+    return stage_table(spark, dealt(whole, shingles // _BUCKET_KEYS).applyInArrow(_links_in_cells, "a long, b long").distinct(), "missing-links")
 
 
 def _groups(docs: DataFrame, classes: DataFrame, lists: DataFrame) -> DataFrame:
@@ -298,7 +384,7 @@ def _groups(docs: DataFrame, classes: DataFrame, lists: DataFrame) -> DataFrame:
     grouped = lists.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
     apart = grouped.groupBy("list").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g <> h")
     left = stage_table(spark, grouped.join(apart, "list", "left_semi"), "open-segments")
-    more = _alike(docs, classes, _pairs_still_apart(left, classes))
+    more = _links_still_missing(docs, left, classes)
     return groups if more.isEmpty() else components(groups.union(more)).toDF("class", "group")
 
 
