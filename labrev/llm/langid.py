@@ -22,7 +22,8 @@ UNKNOWN = "und"
 SAMPLE_PER_LANGUAGE, LANDMARKS_PER_LANGUAGE = 400, 32
 LONGEST_GRAM, GRAM_BITS = 3, 14
 RIDGE = 1e-3
-_ROWS = 256
+#: Texts scored at once, and characters of a text read at once.
+_ROWS, _PART_CHARS = 128, 1 << 16
 
 
 @lru_cache(maxsize=1)
@@ -31,24 +32,29 @@ def _letters() -> np.ndarray:
 
 
 def grams(text: str) -> np.ndarray | None:
-    """Which hashed n-grams occur in the whole text (0 or 1 each); None without any letter."""
-    codes = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
-    low = codes < 0x10000
-    letter = _letters()[np.where(low, codes, 0)]
-    if not low.all():
-        high = np.unique(codes[~low])
-        letter |= np.isin(codes, high[[chr(c).isalpha() for c in high.tolist()]])
-    if not letter.any():
-        return None
-    # Everything between words counts as one blank.
-    codes = np.concatenate([[32], np.where(letter, codes, 32), [32]]).astype(np.uint64)
-    codes = codes[np.concatenate([[True], (codes[1:] != 32) | (codes[:-1] != 32)])]
-    seen = np.zeros(1 << GRAM_BITS, np.float32)
-    run = np.zeros(len(codes), np.uint64)
-    for n in range(1, LONGEST_GRAM + 1):
-        run = run[: len(codes) - n + 1] * np.uint64(0x100000001B3) + codes[n - 1 :] + np.uint64(1)
-        seen[(run * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - GRAM_BITS)] = 1
-    return seen
+    """Which hashed n-grams occur in the whole text (0 or 1 each); None without any letter.
+
+    Everything between words counts as one blank. A long text is read a part at a
+    time, each with the end of the part before, so memory does not grow with it.
+    """
+    text, seen, end, letters = text.lower(), np.zeros(1 << GRAM_BITS, np.float32), np.array([32], np.uint64), False
+    for start in range(0, len(text) + 1, _PART_CHARS):
+        codes = np.frombuffer(text[start : start + _PART_CHARS].encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
+        low = codes < 0x10000
+        letter = _letters()[np.where(low, codes, 0)]
+        if not low.all():
+            high = np.unique(codes[~low])
+            letter |= np.isin(codes, high[[chr(c).isalpha() for c in high.tolist()]])
+        letters |= bool(letter.any())
+        last = [] if start + _PART_CHARS <= len(text) else [32]
+        codes = np.concatenate([end, np.where(letter, codes, 32), last]).astype(np.uint64)
+        codes = codes[np.concatenate([[True], (codes[1:] != 32) | (codes[:-1] != 32)])]
+        run = np.zeros(len(codes), np.uint64)
+        for n in range(1, min(LONGEST_GRAM, len(codes)) + 1):
+            run = run[: len(codes) - n + 1] * np.uint64(0x100000001B3) + codes[n - 1 :] + np.uint64(1)
+            seen[(run * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - GRAM_BITS)] = 1
+        end = codes[-LONGEST_GRAM + 1 :]
+    return seen if letters else None
 
 
 def _scaled(rows: np.ndarray) -> np.ndarray:
@@ -107,11 +113,11 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "lang") -> Model:
     return Model(languages, bits[marks], root @ np.linalg.solve(gram, features.T @ (weight * target)))
 
 
-def predict(df: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (0 to 1) from the whole text alone.
+def best_language(text: Column, model: Model) -> Column:
+    """The predicted language and its score (0 to 1) as a struct of ``lang_pred`` and ``score``, from the whole text alone.
 
     Texts that are null or have no letter, and all texts if nothing was learned,
-    get ``und`` with score 0. Columns already named so are replaced.
+    get ``und`` with score 0.
     """
 
     @F.arrow_udf("struct<lang_pred:string,score:double>")
@@ -126,7 +132,12 @@ def predict(df: DataFrame, model: Model, text: str = "text") -> DataFrame:
                 out.append((UNKNOWN, 0.0) if s is None else (model.languages[int(s.argmax())], float(s.max())))
         return pa.array([{"lang_pred": n, "score": s} for n, s in out], pa.struct([("lang_pred", pa.string()), ("score", pa.float64())]))
 
-    made = df.withColumn("_best", best(F.col(text)))
+    return best(text)
+
+
+def predict(df: DataFrame, model: Model, text: str = "text") -> DataFrame:
+    """Add the fields of :func:`best_language` as columns; columns already named so are replaced."""
+    made = df.withColumn("_best", best_language(F.col(text), model))
     return made.withColumns({c: F.col(f"_best.{c}") for c in ("lang_pred", "score")}).drop("_best")
 
 
