@@ -1,6 +1,8 @@
 """Prepare a folder's documents for training: one stage after another, each stored before the next.
 
-``run(spark, folder)`` reads the documents table and returns the last stage's rows.
+``run(spark, folder)`` reads the documents table and returns the last stage's rows. The
+stages before the fourth store texts with personal data in them under the shared folder
+(``staged/``); delete that folder after a run if these may not stay.
 """
 
 from __future__ import annotations
@@ -13,12 +15,17 @@ from labrev.llm.queries import tokenizer_file
 from labrev.session import stage_table
 
 
+#: Words of benchmark text that make a document a leak.
+LEAKED_WORDS = decontaminate.WINDOW_WORDS
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any language: those that are null or have no letter."""
+    """Give documents without a label their predicted language; drop those that are null or have no letter."""
     model = langid.fit(docs.where(~F.coalesce(langid.held_out(F.col("doc_id")), F.lit(False))))
     if not model.languages:  # without labels no language can be told, but letters can
         return docs.where(langid.has_letter(F.col("text")))
-    return langid.predict(docs, model).where(F.col("lang_pred") != langid.UNKNOWN).select(*docs.columns)
+    told = docs.withColumn("_language", langid.best_language(F.col("text"), model)["lang_pred"])
+    return told.where(F.col("_language") != langid.UNKNOWN).withColumn("lang", F.coalesce("lang", "_language")).select(*docs.columns)
 
 
 def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -42,15 +49,18 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
+    """Drop documents that hold passages of benchmark items of LEAKED_WORDS or more together.
+
+    So an item of a few common words does not cost the documents that happen to have them.
+    """
     rows = _numbered(spark, docs)
     found = decontaminate.find_overlap(rows.select(F.col("_row").alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return rows.join(found.where("n_hit > 0").select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
+    return rows.join(found.where(F.col("n_hit") >= LEAKED_WORDS).select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by its kind; every document stays."""
-    clean = pii.redact(pii.find_pii(docs))
+    clean = pii.redact(pii.find_pii(docs, into="_spans"), spans="_spans")
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
