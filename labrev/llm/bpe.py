@@ -12,6 +12,7 @@ column, which is a third of the size of an array column in memory.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -21,6 +22,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labrev.llm.words import slices
+
 #: Longest piece, in characters, that is encoded in one go.
 PIECE_CHARS = 1 << 15
 _IDS = np.dtype("<u4")
@@ -141,6 +144,15 @@ def codec(spec: str) -> Codec:
     return Codec(spec)
 
 
+def in_parts(column: pa.Array, of: Callable, kind: pa.DataType) -> pa.Array:
+    """``of`` each value, made for some MB at a time and with memory given back after, as workers outlive their task."""
+    made = [pa.array([of(v.as_py()) for v in column[a:b]], kind) for a, b in slices(column, 1 << 20)]
+    whole = pa.concat_arrays(made) if made else pa.array([], kind)
+    del made
+    pa.default_memory_pool().release_unused()
+    return whole
+
+
 def encode(df: DataFrame, tokenizer: str, text: str = "text", into: str = "token_ids") -> DataFrame:
     """Add ``into`` with the packed ids of each whole text; null and empty texts have none (zero bytes).
 
@@ -152,7 +164,7 @@ def encode(df: DataFrame, tokenizer: str, text: str = "text", into: str = "token
     @F.arrow_udf("binary")
     def ids_of(texts: pa.Array) -> pa.Array:
         own = codec(tokenizer)
-        return pa.array([own.encode(t.as_py() or "").tobytes() for t in texts], pa.binary())
+        return in_parts(texts, lambda t: own.encode(t or "").tobytes(), pa.binary())
 
     return df.withColumn(into, ids_of(F.col(text)))
 
@@ -163,6 +175,6 @@ def decode(df: DataFrame, tokenizer: str, ids: str = "token_ids", into: str = "d
     @F.arrow_udf("string")
     def text_of(packed: pa.Array) -> pa.Array:
         own = codec(tokenizer)
-        return pa.array([own.decode(np.frombuffer(p.as_py() or b"", _IDS)) for p in packed], pa.string())
+        return in_parts(packed, lambda p: own.decode(np.frombuffer(p or b"", _IDS)), pa.string())
 
     return df.withColumn(into, text_of(F.col(ids)))

@@ -130,6 +130,7 @@ def best_language(text: Column, model: Model) -> Column:
             for g in found:
                 s = next(ranked) if g is not None else None
                 out.append((UNKNOWN, 0.0) if s is None else (model.languages[int(s.argmax())], float(s.max())))
+        pa.default_memory_pool().release_unused()  # workers outlive their task
         return pa.array([{"lang_pred": n, "score": s} for n, s in out], pa.struct([("lang_pred", pa.string()), ("score", pa.float64())]))
 
     return best(text)

@@ -142,7 +142,7 @@ def store_token_ids(spark: SparkSession, folder: str) -> DataFrame:
 
     def encode(texts: pa.Array) -> pa.Array:
         own = bpe.codec(tokenizer)
-        return pa.array([own.encode(t.as_py() or "").tobytes() for t in texts], pa.binary())
+        return bpe.in_parts(texts, lambda t: own.encode(t or "").tobytes(), pa.binary())
 
     # The texts are put in order before they are encoded, as sorting into ranges reads its input twice.
     docs = idfiles.in_order(_table(spark, folder, "documents").select("doc_id", "text"))
