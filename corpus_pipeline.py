@@ -19,8 +19,18 @@ from labrev.session import stage_table
 LEAKED_WORDS = decontaminate.WINDOW_WORDS
 
 
+#: Rows that go to Python at once. Spark's default holds so many long texts in memory several times.
+BATCH_ROWS = 1000
+
+
+def _in_small_batches(spark: SparkSession) -> None:
+    """Set the session to BATCH_ROWS, as a stage's result is computed after its function ends."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Give documents without a label their predicted language; drop those that are null or have no letter."""
+    _in_small_batches(spark)
     model = langid.fit(docs.where(~F.coalesce(langid.held_out(F.col("doc_id")), F.lit(False))))
     if not model.languages:  # without labels no language can be told, but letters can
         return docs.where(langid.has_letter(F.col("text")))
@@ -33,6 +43,7 @@ def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     They are stored, so that a row has the same number each time it is read.
     """
+    _in_small_batches(spark)
     return stage_table(spark, docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
 
 
@@ -66,6 +77,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Give every document its token ids, and check that they decode to its text."""
+    _in_small_batches(spark)
     tokenizer = bpe.read_tokenizer(tokenizer_file())
     decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
     return decoded.select(
