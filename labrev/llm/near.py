@@ -308,12 +308,24 @@ def _likely_in_cells(bucket: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _with_likely_partner(bucket: pa.Table) -> pa.Table:
-    """The rows of cells whose whole sets have to be compared."""
+    """The rows of cells whose whole sets have to be compared, all with all.
+
+    Copies meet in many lists, so what is left of a cell is named by the classes in it:
+    equal cells can then be dropped.
+    """
     bucket = bucket.sort_by("cell").combine_chunks()
     wanted = np.zeros(len(bucket), bool)
     for row, others in _likely_in_cells(bucket):
         wanted[row] = wanted[others] = True
-    return bucket.filter(pa.array(wanted))
+    left = bucket.filter(pa.array(wanted))
+    if not len(left):
+        return left
+    cell, own, every = left["cell"].to_numpy(), left["class"].to_numpy(), pa.array(np.ones(len(left), bool))
+    first = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]]))
+    size = np.diff(np.append(first, len(cell)))
+    name = mix(np.add.reduceat(mix(own.view(np.uint64)), first) + size.astype(np.uint64))
+    columns = {"cell": pa.array(np.repeat(name, size).view(np.int64)), "asks": every, "member": every}
+    return pa.table({c: columns.get(c, left[c]) for c in left.column_names})
 
 
 def _links_in_cells(bucket: pa.Table) -> pa.Table:
@@ -363,7 +375,8 @@ def _links_still_missing(docs: DataFrame, lists: DataFrame, classes: DataFrame)
     dealt = lambda df, buckets: df.groupBy(F.pmod("cell", F.lit(max(64, buckets))))
     profiled = placed.join(classes.select("class", "n_shingles", "profile"), "class")
     schema = "class long, group long, asks boolean, member boolean, cell long, n_shingles long, profile binary"
-    open_rows = stage_table(spark, dealt(profiled, lists.count() // _BUCKET_MEMBERS).applyInArrow(_with_likely_partner, schema), "likely-members")
+    likely = dealt(profiled, lists.count() // _BUCKET_MEMBERS).applyInArrow(_with_likely_partner, schema)
+    open_rows = stage_table(spark, likely.dropDuplicates(["cell", "class"]), "likely-members")
     wanted = open_rows.select("class").distinct()
     sets = _fetch(docs, stage_table(spark, classes.join(wanted, "class").select("class", "doc_id"), "wanted-texts"))
     shingles = open_rows.agg(F.sum("n_shingles")).first()[0] or 0
