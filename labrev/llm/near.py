@@ -307,25 +307,17 @@ def _likely_in_cells(bucket: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
                         yield row, members[near]
 
 
-def _with_likely_partner(bucket: pa.Table) -> pa.Table:
-    """The rows of cells whose whole sets have to be compared, all with all.
-
-    Copies meet in many lists, so what is left of a cell is named by the classes in it:
-    equal cells can then be dropped.
-    """
+def _likely_together(bucket: pa.Table) -> pa.Table:
+    """(class, first) for each class of a cell whose whole set has to be compared, and the first such class there."""
     bucket = bucket.sort_by("cell").combine_chunks()
     wanted = np.zeros(len(bucket), bool)
     for row, others in _likely_in_cells(bucket):
         wanted[row] = wanted[others] = True
-    left = bucket.filter(pa.array(wanted))
-    if not len(left):
-        return left
-    cell, own, every = left["cell"].to_numpy(), left["class"].to_numpy(), pa.array(np.ones(len(left), bool))
-    first = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]]))
-    size = np.diff(np.append(first, len(cell)))
-    name = mix(np.add.reduceat(mix(own.view(np.uint64)), first) + size.astype(np.uint64))
-    columns = {"cell": pa.array(np.repeat(name, size).view(np.int64)), "asks": every, "member": every}
-    return pa.table({c: columns.get(c, left[c]) for c in left.column_names})
+    cell, own = bucket["cell"].to_numpy()[wanted], bucket["class"].to_numpy()[wanted]
+    start = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]])) if len(cell) else np.zeros(0, np.int64)
+    together = np.stack([own, np.repeat(own[start], np.diff(np.append(start, len(cell))))], axis=1)
+    found = np.unique(together, axis=0)
+    return pa.table({"class": found[:, 0], "first": found[:, 1]})
 
 
 def _links_in_cells(bucket: pa.Table) -> pa.Table:
@@ -355,14 +347,12 @@ def _links_in_cells(bucket: pa.Table) -> pa.Table:
     return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
 
-def _links_still_missing(docs: DataFrame, lists: DataFrame, classes: DataFrame) -> DataFrame:
-    """Links (a, b) that join up classes of different groups in a list of (list, class, group).
+def _laid_out(lists: DataFrame) -> DataFrame:
+    """(class, group, asks, member, cell): where the members of lists (list, class, group) meet.
 
     All members outside a list's largest group ask all others. A long list is laid out
     as a square of cells of about _BLOCK by _BLOCK members, so no task gets all of it.
-    Profiles leave few members that may have a link; only their whole sets are read.
     """
-    spark = docs.sparkSession
     sizes = lists.groupBy("list", "group").agg(F.count("*").alias("n")).groupBy("list")
     sizes = sizes.agg(F.max(F.struct("n", "group")).alias("main"), F.ceil(F.sum("n") / _BLOCK).cast("int").alias("side"))
     rows = lists.join(sizes, "list").withColumn("own", F.pmod(F.xxhash64("class"), "side").cast("int"))
@@ -371,16 +361,25 @@ def _links_still_missing(docs: DataFrame, lists: DataFrame, classes: DataFrame)
     member = F.transform(line, lambda i: place(i, own, outside & (i == own), F.lit(True)))
     asking = F.transform(F.filter(line, lambda i: outside & (i != own)), lambda i: place(own, i, F.lit(True), F.lit(False)))
     placed = rows.withColumn("at", F.explode(F.concat(member, asking)))
-    placed = placed.select("class", "group", "at.asks", "at.member", F.xxhash64("list", "at.row", "at.column").alias("cell"))
+    return placed.select("class", "group", "at.asks", "at.member", F.xxhash64("list", "at.row", "at.column").alias("cell"))
+
+
+def _links_still_missing(docs: DataFrame, lists: DataFrame, classes: DataFrame) -> DataFrame:
+    """Links (a, b) that join up classes of different groups in a list of (list, class, group).
+
+    Profiles leave few members that may have a link. Copies meet in many lists, so
+    these members are first gathered in families, and each one's whole set is read for
+    its family alone.
+    """
+    spark = docs.sparkSession
     dealt = lambda df, buckets: df.groupBy(F.pmod("cell", F.lit(max(64, buckets))))
-    profiled = placed.join(classes.select("class", "n_shingles", "profile"), "class")
-    schema = "class long, group long, asks boolean, member boolean, cell long, n_shingles long, profile binary"
-    likely = dealt(profiled, lists.count() // _BUCKET_MEMBERS).applyInArrow(_with_likely_partner, schema)
-    open_rows = stage_table(spark, likely.dropDuplicates(["cell", "class"]), "likely-members")
-    wanted = open_rows.select("class").distinct()
-    sets = _fetch(docs, stage_table(spark, classes.join(wanted, "class").select("class", "doc_id"), "wanted-texts"))
-    shingles = open_rows.agg(F.sum("n_shingles")).first()[0] or 0
-    whole = open_rows.join(sets.select("class", "shingles"), "class")
+    profiles = classes.select("class", "n_shingles", "profile")
+    likely = dealt(_laid_out(lists).join(profiles, "class"), lists.count() // _BUCKET_MEMBERS).applyInArrow(_likely_together, "class long, first long")
+    families = components(stage_table(spark, likely.distinct(), "likely-members")).toDF("class", "list")
+    members = stage_table(spark, families.join(lists.select("class", "group").distinct(), "class"), "likely-families")
+    sets = _fetch(docs, stage_table(spark, classes.join(members, "class").select("class", "doc_id"), "wanted-texts"))
+    whole = _laid_out(members).join(profiles, "class").join(sets.select("class", "shingles"), "class")
+    shingles = members.join(profiles, "class").agg(F.sum("n_shingles")).first()[0] or 0
     return stage_table(spark, dealt(whole, shingles // _BUCKET_KEYS).applyInArrow(_links_in_cells, "a long, b long").distinct(), "missing-links")
 
 
