@@ -15,6 +15,7 @@ import hashlib
 import re
 import uuid
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyarrow import fs
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 GAP_BYTES, READ_BYTES = 64 << 10, 8 << 20
 #: An archive is closed when it has grown to this size.
 ARCHIVE_BYTES = 256 << 20
+#: Archive bytes that one task reads, and the most tasks of a read.
+TASK_BYTES, MOST_TASKS = 8 << 20, 20_000
 
 _INDEX = "page_id long, url string, archive string, offset long, length long, digest string, record_type string, refers_to long"
 _RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
@@ -50,24 +53,26 @@ def mark_revisits(pages: DataFrame, payload: str = "html", least_bytes: int = 0)
     return keyed.join(first, "_key", "left").withColumn("refers_to", refers).drop("_key", "_first")
 
 
-def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     kind = "response" if refers_to is None else "revisit"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + (payload if refers_to is None else b"")
     name = f"urn:uuid:{uuid.uuid4()}" if page_id is None else f"urn:page:{page_id}"  # no two records share one
     target = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url or name)
-    lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <{name}>", f"WARC-Target-URI: {target}", f"WARC-Payload-Digest: sha1:{digest}"]
+    lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <{name}>", f"WARC-Date: {date}", f"WARC-Target-URI: {target}", f"WARC-Payload-Digest: sha1:{digest}"]
     if refers_to is not None:
         lines += [f"WARC-Refers-To: <urn:page:{refers_to}>", "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
     lines += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}", "", ""]
     return "\r\n".join(lines).encode() + block + b"\r\n\r\n"
 
 
-def write_archives(pages: DataFrame, folder: str) -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, captured: datetime | None = None) -> DataFrame:
     """Write page_id, url, html and refers_to as records; return the index, as lazily written rows.
 
+    All records are dated ``captured``, a time with its zone, or else the time of this call.
     Store the result before reading from it: each evaluation writes archives anew.
     """
+    date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = _open(folder)
@@ -84,7 +89,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                         out = system.open_output_stream(f"{root}/{name}", compression=None)
                     payload = (html or "").encode()
                     digest = _sha1(payload)
-                    member = gzip.compress(_record(page_id, url, payload, digest, refers_to), 4, mtime=0)
+                    member = gzip.compress(_record(page_id, url, payload, digest, refers_to, date), 4, mtime=0)
                     out.write(member)
                     kind = "response" if refers_to is None else "revisit"
                     rows.append((page_id, url, name, offset, len(member), digest, kind, refers_to))
@@ -107,7 +112,8 @@ def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
 def read_records(index: DataFrame, folder: str) -> DataFrame:
     """The records that ``index`` (all of it or any selection) names, parsed; revisits have no payload.
 
-    A page without page_id is read back without one.
+    A page without page_id is read back without one. The number of tasks follows the bytes
+    to read, so the lengths in ``index`` are summed when this is called.
     """
 
     def fetch(ranges: list[tuple]) -> Iterator[bytes]:
@@ -136,7 +142,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                     rows, size = [], 0
             yield _batch(rows, _RECORD)
 
-    by_range = index.select("archive", "offset", "length").repartition("archive", F.floor(F.col("offset") / (4 * READ_BYTES)))
+    n_bytes = index.agg(F.sum("length")).first()[0] or 0
+    tasks = min(MOST_TASKS, 1 + n_bytes // TASK_BYTES)
+    by_range = index.select("archive", "offset", "length").repartitionByRange(tasks, "archive", "offset")
     return by_range.sortWithinPartitions("archive", "offset").mapInArrow(read, _RECORD)
 
 
