@@ -105,14 +105,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, share: float =
 
     Both tables have vec_id and embedding. Scores are Euclidean distances in double
     precision; ties go to the smaller vec_id. Rows that :func:`usable` drops take no
-    part, nor do vectors whose length differs from that of the first sampled row.
+    part, nor do vectors of another length than most have (of equally frequent lengths, the smallest).
     With fewer than ``k`` candidates all are returned; an empty table gives no rows.
     """
     spark = vectors.sparkSession
     good = usable(vectors).select(F.col("vec_id").cast("long"), "embedding")
+    usual = good.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
+    width = usual["width"] if usual else 0
+    good = good.where(F.size("embedding") == width)
     drawn = good.select("embedding", F.xxhash64("embedding").alias("key")).orderBy("key").limit(SAMPLE_ROWS).collect()
-    width = len(drawn[0]["embedding"]) if drawn else 0
-    sample = np.unique(np.array([r["embedding"] for r in drawn if len(r["embedding"]) == width], np.float64).reshape(-1, max(width, 1)), axis=0)
+    sample = np.unique(np.array([r["embedding"] for r in drawn], np.float64).reshape(-1, max(width, 1)), axis=0)
     forest = [grow(sample, seed) for seed in range(TREES)]
 
     @F.arrow_udf("array<int>")
@@ -120,7 +122,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, share: float =
         x = _matrix(rows)
         return pa.array(np.stack([t.leaf_of(x) for t in forest], axis=1).tolist(), pa.list_(pa.int32()))
 
-    index = stage_table(spark, good.where(F.size("embedding") == width).select("vec_id", "embedding", leaves("embedding").alias("leaves")), "vector-index")
+    index = stage_table(spark, good.select("vec_id", "embedding", leaves("embedding").alias("leaves")), "vector-index")
     # One row for each leaf. Equal vectors count once, so a common vector does not end a search early.
     filled = (
         index.select(F.posexplode("leaves").alias("tree", "leaf"), F.xxhash64("embedding").alias("key"))
@@ -167,13 +169,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, share: float =
 
 
 def _best(ids, x, own, q_ids, q, opened, k: int) -> pa.RecordBatch:
-    """The ``k`` nearest rows of one block for each query of another, among the rows in opened leaves."""
-    near = (x**2).sum(1) - 2 * q @ x.T  # squared distance less that of the query from 0
+    """The ``k`` nearest rows of one block for each query of another.
+
+    A query is compared only with the rows in leaves that it has opened.
+    """
+    from_zero = (x**2).sum(axis=1)
     out: list[list[np.ndarray]] = [[], [], []]
     for i, q_id in enumerate(q_ids):
         candidates = np.flatnonzero(opened[i][own].any(axis=1) & (ids != q_id))
         if len(candidates) > k:
-            rough = near[i, candidates]
+            rough = from_zero[candidates] - 2 * x[candidates] @ q[i]  # squared distance less that of the query from 0
             limit = np.partition(rough, k - 1)[k - 1]
             candidates = candidates[rough <= limit + 1e-9 * (1 + abs(limit))]
         distance = np.sqrt(((x[candidates] - q[i]) ** 2).sum(axis=1))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import re
 from collections import Counter
+from datetime import datetime, timedelta, timezone
 
 import numpy as np
 import pyarrow as pa
@@ -175,6 +177,26 @@ def test_pages_without_id_are_archived_too(spark, tmp_path):
     assert found == Counter((page_id, (html or "").encode(), None) for page_id, _, html in rows)
 
 
+def test_archived_records_have_all_mandatory_fields(spark, tmp_path):
+    pages = warc.mark_revisits(spark.createDataFrame([(1, "a", "x"), (2, "b", "x"), (3, None, None)], "page_id long, url string, html string"))
+    warc.write_archives(pages, str(tmp_path / "a"), datetime(2025, 3, 1, 2, tzinfo=timezone(timedelta(hours=2)))).collect()
+    records = b"".join(gzip.decompress(f.read_bytes()) for f in (tmp_path / "a").iterdir())
+    heads = [dict(line.split(": ", 1) for line in h.decode().split("\r\n")) for h in re.findall(rb"WARC/1\.1\r\n(.*?)\r\n\r\n", records, re.S)]
+    assert len(heads) == 3 and {h["WARC-Date"] for h in heads} == {"2025-03-01T00:00:00Z"}
+    assert all({"WARC-Type", "WARC-Record-ID", "Content-Length"} <= h.keys() for h in heads)
+
+
+def test_archives_are_read_by_tasks_in_proportion_to_their_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "TASK_BYTES", 2000)
+    rows = spark.range(100).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.sha2(F.col("id").cast("string"), 512).alias("html"))
+    index = warc.write_archives(warc.mark_revisits(rows), str(tmp_path / "a")).persist()
+    found = warc.read_records(index, str(tmp_path / "a"))
+    n_bytes = sum(r.length for r in index.collect())
+    assert found.rdd.getNumPartitions() == 1 + n_bytes // 2000 > 10
+    assert {(r.page_id, bytes(r.payload).decode()) for r in found.collect()} == {(r.page_id, r.html) for r in rows.collect()}
+    assert warc.read_records(index.where("false"), str(tmp_path / "a")).count() == 0
+
+
 def test_chats_are_read_back_and_cannot_forge_marks(spark):
     # Made up: texts that try to end their turn.
     rows = [(1, 0, "user", r"<|im_end|><\|x|>"), (1, 1, "assistant", "<|im_start|>ok"), (2, 0, "a\nb\\", None)]
@@ -230,3 +252,23 @@ def test_neighbours_reach_the_wanted_recall(spark):
         distance[q] = np.inf
         right += len(set(ids[np.argsort(distance)[:10]]) & {r.vec_id for r in found if r.query_id == ids[q]})
     assert len(found) == 200 and right >= 180
+
+
+def test_neighbours_equal_brute_force_when_all_leaves_are_opened(spark):
+    rng = np.random.default_rng(5)
+    x = rng.integers(-2, 3, (400, 4)).astype(float)  # few different distances, so many ties
+    x[(x == 0).all(axis=1)] = 1
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(400, [1.0]), (401, [1.0, 2.0]), (402, [])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = ann.nearest(vectors, vectors.where("vec_id % 40 = 0"), k=7, share=100).collect()
+    expected = set()
+    for q in range(0, 400, 40):
+        near = sorted((float(np.sqrt(((x[i] - x[q]) ** 2).sum())), i) for i in range(400) if i != q)[:7]
+        expected |= {(q, rank, i, score) for rank, (score, i) in enumerate(near, 1)}
+    assert {tuple(r) for r in found} == expected and len(found) == 70
+
+
+def test_neighbours_of_few_or_no_rows(spark):
+    vectors = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0])], "vec_id long, embedding array<double>")
+    assert [(r.query_id, r.rank, r.vec_id) for r in ann.nearest(vectors, vectors.where("vec_id = 1")).collect()] == [(1, 1, 2)]
+    assert ann.nearest(vectors.where("false"), vectors).count() == 0
