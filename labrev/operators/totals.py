@@ -79,6 +79,11 @@ def revenue_summary(
         },
         keys,
     )
+    return with_adjusted_total(sums, keys)
+
+
+def with_adjusted_total(sums: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The summary columns from the five totals."""
     deductions = (F.col("matched_total") + F.col("cancelled_total") + F.col("duplicate_total")).cast(TOTAL_TYPE)
     return sums.withColumn("deductions", deductions).withColumn(
         "adjusted_ordered_total", (F.col("ordered_total") - F.col("deductions")).cast(TOTAL_TYPE)
