@@ -72,3 +72,36 @@ def missed_name_matches(names: DataFrame) -> DataFrame:
     return found.where(" OR ".join(missed)).select(
         "patient_name", *missed, "ordered_rows", F.col("ordered_amount").cast(TOTAL_TYPE).alias("ordered_amount")
     )
+
+
+def namesake_deductions(lines: DataFrame) -> DataFrame:
+    """Names whose deducted lines contradict each other in gender or age, with the amounts deducted.
+
+    Takes the lines of the Accessioned and Ordered cohorts with ``cohort``. The deductions
+    tell patients apart by name alone, so such a name is probably that of several people.
+    Ages may lie a year apart, as a birthday can fall between two orders. A gender or age that
+    cannot be read contradicts nothing, and missing names are never deducted. Equal tests
+    and amounts of a name are deducted once, so they are merged first; that also leaves
+    little of a placeholder name for the second step.
+    """
+    gender = F.lower(strip_whitespace(F.col("patient_gender")))
+    age = F.regexp_extract("patient_age", r"(?U)^\s*([0-9]{1,3})\s*[Yy]?\s*$", 1).try_cast("int")
+    tests = lines.where(F.col("patient_name").isNotNull()).groupBy("patient_name", "test_ordered", "amount").agg(
+        F.count_if(F.col("cohort") == "Accessioned").alias("accessioned"),
+        F.count_if(F.col("cohort") == "Ordered").alias("ordered"),
+        F.count_if(gender.isin("m", "male")).alias("male"),
+        F.count_if(gender.isin("f", "female")).alias("female"),
+        F.min(age).alias("youngest"),
+        F.max(age).alias("oldest"),
+    )
+    matched = (F.sum("accessioned") > 0) & (F.sum("ordered") > 0)
+    duplicate = F.sum("ordered") > 1
+    nothing = F.lit(0).cast(TOTAL_TYPE)
+    found = tests.groupBy("patient_name").agg(
+        ((F.sum("male") > 0) & (F.sum("female") > 0)).alias("gender_conflict"),
+        F.coalesce(F.max("oldest") - F.min("youngest") > 1, F.lit(False)).alias("age_conflict"),
+        F.when(matched, total(F.col("amount"))).otherwise(nothing).alias("matched_deducted"),
+        F.when(duplicate, total(F.when(F.col("ordered") > 0, F.col("amount")))).otherwise(nothing).alias("duplicate_deducted"),
+        (matched | duplicate).alias("deducted"),
+    )
+    return found.where("deducted AND (gender_conflict OR age_conflict)").drop("deducted")

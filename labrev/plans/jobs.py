@@ -396,3 +396,9 @@ def unpaid_revenue_aging(spark: SparkSession, data_dir: str, period: ReportPerio
 def discounts_by_facility(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Revenue given away per facility against the usual price of each test."""
     return followup.discounts_by_facility(service_lines(_inputs(spark, data_dir), _up_to_cutoff(period)))
+
+
+def namesake_deductions(spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """Deductions that probably hit different people who share a name."""
+    lines = cohorts.tag_cohorts(_audit(spark, data_dir, period).period_rows, period)
+    return names.namesake_deductions(lines.where(F.col("cohort").isin("Accessioned", "Ordered")))

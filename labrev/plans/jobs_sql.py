@@ -486,3 +486,16 @@ DISCOUNTS_BY_FACILITY_SQL = _q(
     f"SELECT test_ordered, amount AS usual FROM {_LINES} WHERE test_ordered IS NOT NULL AND amount > 0 GROUP BY 1, 2 "
     "QUALIFY row_number() OVER (PARTITION BY test_ordered ORDER BY count(*) DESC, amount DESC) = 1) u USING (test_ordered) GROUP BY 1"
 )
+_GENDER = f"lower({_strip('patient_gender')})"
+_AGE = f"TRY_CAST(regexp_extract(patient_age, '^{_WS}*([0-9]{{1,3}}){_WS}*[Yy]?{_WS}*$', 1) AS INTEGER)"
+NAMESAKE_DEDUCTIONS_SQL = _q(
+    "SELECT * FROM (SELECT patient_name, "
+    f"bool_or(coalesce({_GENDER} IN ('m', 'male'), false)) AND bool_or(coalesce({_GENDER} IN ('f', 'female'), false)) AS gender_conflict, "
+    f"coalesce(max({_AGE}) - min({_AGE}) > 1, false) AS age_conflict "
+    "FROM (SELECT patient_name, patient_gender, patient_age FROM acc UNION ALL SELECT patient_name, patient_gender, patient_age FROM ord) "
+    "GROUP BY 1) JOIN (SELECT patient_name, "
+    + _SUM.format("CASE WHEN deduction = 'matched' THEN amount END") + " AS matched_deducted, "
+    + _SUM.format("CASE WHEN deduction = 'duplicate' THEN amount END") + " AS duplicate_deducted FROM ("
+    "SELECT patient_name, amount, 'matched' AS deduction FROM matched UNION ALL SELECT patient_name, amount, 'duplicate' FROM dup_ord) "
+    "GROUP BY 1) USING (patient_name) WHERE gender_conflict OR age_conflict"
+)

@@ -111,3 +111,28 @@ def test_open_orders_of_the_month_are_those_of_the_waiting_cohorts(spark):
     waiting = [cohorts.cohort_ordered, cohorts.cohort_problem_case, cohorts.cohort_on_hold]
     found = followup.open_orders(table, period)
     assert found.where(~F.col("carried_over")).count() == sum(c(table, period).count() for c in waiting) > 0
+
+
+def test_deductions_of_people_who_share_a_name(spark):
+    rows = [
+        ("Two People", "T1", 10, " MALE", "40", "Ordered"),
+        ("Two People", "T1", 10, "f", None, "Accessioned"),
+        ("Two People", "T2", None, "x", "forty", "Accessioned"),
+        ("Parent", "T1", 5, "F", " 70 y ", "Ordered"),
+        ("Parent", "T1", 5, "F", "7Y", "Ordered"),
+        ("Parent", "T2", 6, "F", "70", "Ordered"),
+        ("Birthday", "T1", 5, "F", "30", "Ordered"),
+        ("Birthday", "T1", 5, "Female", "31Y", "Ordered"),
+        ("Unclear", "T1", 5, "Malefemale", "1000", "Ordered"),
+        ("Unclear", "T1", 5, "M", "3 0", "Ordered"),
+        ("Not Deducted", "T1", 5, "M", "30", "Accessioned"),
+        ("Not Deducted", "T1", 5, "F", "60", "Accessioned"),
+        (None, "T1", 5, "M", "30", "Ordered"),
+        (None, "T1", 5, "F", "60", "Ordered"),
+    ]
+    schema = "patient_name string, test_ordered string, amount decimal(18,2), patient_gender string, patient_age string, cohort string"
+    made = spark.createDataFrame([(*r[:2], None if r[2] is None else Decimal(r[2]), *r[3:]) for r in rows], schema)
+    assert {tuple(r) for r in names.namesake_deductions(made).collect()} == {
+        ("Two People", True, False, money(10), money(0)),
+        ("Parent", False, True, money(0), money(11)),
+    }
