@@ -54,6 +54,10 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
 }
 
+#: For writing tables with every dump row, which as plain text take over ten times their size in Parquet. A file with
+#: line breaks in its values is read by one task, so compression costs no parallel reading, but files need a bound.
+WHOLE_DUMP_CSV = {**CSV_OPTIONS, "compression": "gzip", "maxRecordsPerFile": 250_000}
+
 
 class DumpSchemaError(ValueError):
     """The dump lacks a required column or brings a column the report derives."""

@@ -23,7 +23,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labrev.sources.dump import CSV_OPTIONS, with_display_headers
+from labrev.sources.dump import CSV_OPTIONS, WHOLE_DUMP_CSV, with_display_headers
 
 #: Formats of report tables. CSV has the headers that people know, Parquet the engine's names and types.
 FORMATS = ("parquet", "csv")
@@ -99,7 +99,7 @@ class ReportRun:
     def table_path(self, table_name: str) -> str:
         return f"{self.path}/{table_folder(table_name)}"
 
-    def write(self, table_name: str, df: DataFrame) -> int:
+    def write(self, table_name: str, df: DataFrame, csv_options: dict = CSV_OPTIONS) -> int:
         """Write one table (the job commits all files or none) and return its row count.
 
         Rows are counted in the files as written. CSV columns are counted too, as a
@@ -112,7 +112,7 @@ class ReportRun:
             entry["row_count"] = self.spark.read.parquet(path).count()
         else:
             shown = with_display_headers(df)
-            shown.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+            shown.write.mode("errorifexists").options(**csv_options).csv(path)
             filled = [F.count_if(F.col(f"`{c}`") != "").alias(str(i)) for i, c in enumerate(shown.columns)]
             counted = _read(self.spark, path, self.fmt).agg(F.count("*").alias("rows"), *filled).first()
             entry |= {"row_count": counted["rows"], "columns": [{"header": c, "filled_values": counted[str(i)]} for i, c in enumerate(shown.columns)]}
@@ -120,16 +120,19 @@ class ReportRun:
         return entry["row_count"]
 
     def write_and_read(self, table_name: str, df: DataFrame) -> DataFrame:
-        """Write a table that others are built from, and read it back with its types."""
+        """Write a table that others are built from, and read it back with its types.
+
+        Such a table holds every dump row, so as CSV it is compressed.
+        """
         if self.fmt != "parquet":
             df = self.stage(table_folder(table_name), df)
-        self.write(table_name, df)
+        self.write(table_name, df, WHOLE_DUMP_CSV)
         return df if self.fmt != "parquet" else self.spark.read.parquet(self.table_path(table_name))
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         """Write an intermediate table inside the run and read it back, cutting the lineage."""
         path = f"{self.path}/_staged/{name}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
         return self.spark.read.parquet(path)
 
     def commit(self) -> None:

@@ -11,7 +11,7 @@ import pytest
 
 from labrev.config import ReportPeriod
 from labrev.plans.report import build_report, csv_report
-from labrev.sources.dump import DUMP_HEADERS, DumpSchemaError
+from labrev.sources.dump import CSV_OPTIONS, DUMP_HEADERS, DumpSchemaError
 from labrev.sources.sinks import ReportRun, latest_run, read_manifest, read_report_table
 from tests import builders
 
@@ -146,3 +146,20 @@ def test_a_csv_export_needs_its_headers(spark, folders):
             csv_report(spark, export, data, out)
     with pytest.raises(ValueError, match="parquet or csv"):
         ReportRun(spark, out, fmt="xlsx")
+
+
+def test_csv_tables_with_every_line_take_less_room_than_their_text(spark, folders):
+    data, out = folders
+    rows = [{"order_number": f"T{i}", "clinical_notes": f"made-up note {i}\nfor a test"} for i in range(3000)]
+    write_tables(spark, data, rows)
+    export = os.path.join(data, "export")
+    builders.dump(spark, rows).write.options(**CSV_OPTIONS).csv(export)
+    text = sum(entry.stat().st_size for entry in os.scandir(export))
+
+    rows_of = {r.table_name: r.row_count for r in csv_report(spark, export, data, out).collect()}
+    assert rows_of["Raw Dump"] == rows_of["Cleaned Sheet"] == 3000
+    run = os.path.join(out, "runs", latest_run(spark, out))
+    written = sum(os.path.getsize(os.path.join(folder, name)) for part in ("raw_dump", "cleaned_sheet", "_staged") for folder, _, names in os.walk(os.path.join(run, part)) for name in names)
+    assert written < text
+    raw = read_report_table(spark, out, "Raw Dump")
+    assert {(r["Order Number"], r["clinical_notes"]) for r in raw.collect()} == {(r["order_number"], r["clinical_notes"]) for r in rows}
