@@ -11,6 +11,7 @@ first unprocessed file, and readers of the table only see committed files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -32,7 +33,8 @@ def read_dump_stream(
 def enrichment_stream(
     dump_stream: DataFrame, creator_lookup: DataFrame, physician_lookup: DataFrame, rules: BusinessRules
 ) -> DataFrame:
-    return enrich(ingest_order_dump(dump_stream), creator_lookup, physician_lookup, rules)
+    """Enriched rows of each batch; the physician lookup is sent to every executor, so that dump rows stay where they are read."""
+    return enrich(ingest_order_dump(dump_stream), creator_lookup, F.broadcast(physician_lookup), rules)
 
 
 def start_enrichment_stream(
