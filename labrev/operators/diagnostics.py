@@ -7,6 +7,8 @@ distinct text after the aggregate instead of once per dump row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,10 +80,34 @@ def unparsed_order_dates(ingested: DataFrame) -> DataFrame:
     return counts.where(parse_timestamp(F.col("order_created_date"), date_layouts(ingested.sparkSession)).isNull())
 
 
+def likely_repeated(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every row that occurs more than once over ``columns``, and few others.
+
+    Only hashes are shuffled to find what repeats. Those that do are marked in a map of
+    2**26 bits, in words of 64, which every executor gets; so it stays small however
+    many rows repeat. A row that shares its bit with a repeated one is kept too.
+    """
+    slot = F.shiftrightunsigned("_hash", 38)
+    word, bit = F.shiftright(slot, 6), (slot % 64).cast("int")
+    hashed = df.withColumn("_hash", F.xxhash64(*columns))
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1)
+    marks = (
+        repeated.select(word.alias("_word"), bit.alias("_bit"))
+        .groupBy("_word")
+        .agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_marks"))
+    )
+    marked = hashed.withColumn("_word", word).join(F.broadcast(marks), "_word")
+    return marked.where(F.getbit("_marks", bit) == 1).select(*df.columns)
+
+
 def duplicate_dump_rows(ingested: DataFrame) -> DataFrame:
-    """Rows repeated exactly over the 22 dump columns, with their number of copies."""
+    """Rows repeated exactly over the 22 dump columns, with their number of copies.
+
+    Whole rows are wide, so only those that are likely to repeat are brought together and compared.
+    """
     return (
-        ingested.groupBy(*DUMP_COLUMNS)
+        likely_repeated(ingested.select(*DUMP_COLUMNS), DUMP_COLUMNS)
+        .groupBy(*DUMP_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )

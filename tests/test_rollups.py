@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from labrev.operators import diagnostics
 from labrev.operators.totals import SUMMARY_COLUMNS
 from labrev.plans import jobs
+from tests import builders
 from tests.conftest import data_dir
 
 
@@ -83,3 +84,12 @@ def test_turnaround_counts_a_line_with_two_territories_once(spark):
     lines = spark.createDataFrame(rows, "order_number string, lab_site string, asm string, region string, order_ts timestamp, accession_ts timestamp")
     found = diagnostics.accession_turnaround_by_site(lines).collect()
     assert [tuple(r) for r in found] == [("Lab A", 3, 2, 1, -1.0, 2.0, 0.5)]
+
+
+def test_only_rows_that_may_repeat_are_compared_whole(spark):
+    rows = [{"order_number": f"T{i}"} for i in range(3000)] + 2 * [{"order_number": "T7"}, {"order_number": "T8", "facility": None}]
+    dump = builders.dump(spark, rows)
+    likely = diagnostics.likely_repeated(dump, diagnostics.DUMP_COLUMNS)
+    assert likely.columns == dump.columns and 5 <= likely.count() < 50
+    found = diagnostics.duplicate_dump_rows(dump).collect()
+    assert {(r.order_number, r.facility, r.copies) for r in found} == {("T7", "City Hospital", 3), ("T8", None, 2)}
