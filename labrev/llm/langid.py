@@ -77,6 +77,16 @@ class Model:
         return odds / odds.sum(axis=1, keepdims=True)
 
 
+def _kernel(bits: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """How alike each text is to each landmark, both packed.
+
+    Texts are unpacked some at a time, as each then takes 64 times the memory.
+    """
+    unpacked = lambda rows: _scaled(np.unpackbits(rows, axis=1).astype(np.float64))
+    columns = unpacked(marks).T
+    return np.concatenate([unpacked(bits[a : a + _ROWS]) @ columns for a in range(0, len(bits), _ROWS)])
+
+
 def _sample(labelled: DataFrame, text: str, label: str) -> DataFrame:
     """At most SAMPLE_PER_LANGUAGE different texts of each language, chosen by their hash."""
     rows = labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull()).select(
@@ -94,7 +104,8 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "lang") -> Model:
         found = (grams(t) for t in texts.to_pylist())
         return pa.array([None if g is None else np.packbits(g > 0).tobytes() for g in found], pa.binary())
 
-    rows = _sample(labelled, text, label).select("lang", "key", packed("text").alias("grams")).dropna().distinct().collect()
+    once = packed.asNondeterministic()  # else dropping nulls reads each text twice
+    rows = _sample(labelled, text, label).select("lang", "key", once("text").alias("grams")).dropna().distinct().collect()
     rows.sort(key=lambda r: (r["lang"], r["key"]))
     languages = tuple(sorted({r["lang"] for r in rows}))
     if not rows:
@@ -102,8 +113,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "lang") -> Model:
     bits = np.stack([np.frombuffer(r["grams"], np.uint8) for r in rows])
     of = np.array([languages.index(r["lang"]) for r in rows])
     marks = np.concatenate([np.flatnonzero(of == i)[:LANDMARKS_PER_LANGUAGE] for i in range(len(languages))])
-    all_rows = _scaled(np.unpackbits(bits, axis=1).astype(np.float64))
-    kernel = all_rows @ all_rows[marks].T
+    kernel = _kernel(bits, bits[marks])
     values, vectors = np.linalg.eigh(kernel[marks])
     root = vectors / np.sqrt(np.maximum(values, 1e-8))
     features = np.column_stack([kernel @ root])
@@ -133,7 +143,8 @@ def best_language(text: Column, model: Model) -> Column:
         pa.default_memory_pool().release_unused()  # workers outlive their task
         return pa.array([{"lang_pred": n, "score": s} for n, s in out], pa.struct([("lang_pred", pa.string()), ("score", pa.float64())]))
 
-    return best(text)
+    # Else Spark reads each text once for a filter on the result and once more for the result.
+    return best.asNondeterministic()(text)
 
 
 def predict(df: DataFrame, model: Model, text: str = "text") -> DataFrame:

@@ -6,6 +6,7 @@ import gzip
 import hashlib
 import os
 import re
+import tracemalloc
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 
@@ -95,6 +96,21 @@ def test_languages_on_held_out_texts(spark, documents):
     assert {r.lang_pred for r in odd.collect()} == {"und"}
 
 
+def test_learning_languages_takes_little_memory_of_the_driver(spark):
+    word = lambda letters: F.translate(F.col("id").cast("string"), "0123456789", letters)
+    labelled = spark.range(6000).select(F.when(F.col("id") % 2 == 0, "x").otherwise("y").alias("lang"), F.when(F.col("id") % 2 == 0, word("abcdefghij")).otherwise(word("klmnopqrst")).alias("text"))
+    tracemalloc.start()
+    try:
+        model = langid.fit(labelled)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert model.languages == ("x", "y")
+    assert peak < 100e6  # the 800 texts learned from take 105 MB when all are unpacked
+    found = langid.predict(labelled, model)
+    assert found.where(F.col("lang") != F.col("lang_pred")).isEmpty()
+
+
 def test_personal_data_is_found_and_redacted(spark):
     # Made up: a test card number, a documentation address and invented contacts.
     rows = ["a.b@x.example or 192.0.2.7", "card 4111 1111 1111 1111, not 4111 1111 1111 1112", "+1 (555) 010-0199 😀", None, "1" * 50000, "999.1.1.1 a@b"]

@@ -19,6 +19,13 @@ def test_unlabelled_documents_stay_if_they_have_letters(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 5, None}
 
 
+def test_languages_are_told_by_reading_each_text_once(spark):
+    docs = spark.createDataFrame([(i, text, lang, "web", len(text)) for i, (text, lang) in enumerate([("abc", "x"), ("klm", "y")] * 8)], DOCUMENT)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert kept.count() == 16
+
+
 def test_one_of_each_group_stays_whatever_its_id(spark):
     copied, alone, other = (" ".join(f"{word}{i}" for i in range(30)) for word in ("copied", "alone", "other"))
     docs = documents(spark, (7, copied), (7, copied), (None, copied), (9, copied), (None, alone), (3, other), (3, alone + " " + other))
